@@ -23,7 +23,9 @@ from emporium.sources.tables import Tables, tables
 DEFAULT_GROWTH_CATEGORIES = ("health_beauty", "watches_gifts", "bed_bath_table", "sports_leisure",
                              "computers_accessories")
 
-_ALL = Window.partitionBy()
+def _all() -> Window:
+    """A window over the whole (small) table."""
+    return Window.partitionBy()
 
 
 def _category_orders(t: Tables, status: str, *extra: str) -> DataFrame:
@@ -51,7 +53,7 @@ def category_pareto(spark: SparkSession, source: str | Tables, n: int = 10,
     desc = Window.orderBy(F.col("gmv_r").desc())
     c = c.select(
         "category", "gmv_r", F.col("orders").alias("order_cnt"),
-        F.sum("gmv_r").over(_ALL).alias("_total"),
+        F.sum("gmv_r").over(_all()).alias("_total"),
         F.sum("gmv_r").over(desc.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
         F.row_number().over(Window.orderBy(F.col("gmv_r").desc(), F.col("category"))).alias("rank"))
     return c.where(F.col("rank") <= n).orderBy("rank").select(
@@ -137,9 +139,9 @@ def category_stars(spark: SparkSession, source: str | Tables, status: str = DELI
     """Flag categories whose orders, AOV and GMV all reach the medians across categories."""
     c = category_totals(tables(spark, source), status)
     c = c.withColumn("_aov", F.col("gmv").cast("double") / F.col("orders").cast("double"))
-    star = ((F.col("orders") >= F.median("orders").over(_ALL))
-            & (F.col("_aov") >= F.median("_aov").over(_ALL))
-            & (F.col("gmv").cast("double") >= F.median(F.col("gmv").cast("double")).over(_ALL)))
+    star = ((F.col("orders") >= F.median("orders").over(_all()))
+            & (F.col("_aov") >= F.median("_aov").over(_all()))
+            & (F.col("gmv").cast("double") >= F.median(F.col("gmv").cast("double")).over(_all())))
     return c.select("category", "orders",
                     round_ratio(F.col("gmv"), F.col("orders"), 2, scale=2).alias("aov"),
                     round_money(F.col("gmv"), 2).alias("gmv"),
@@ -183,7 +185,7 @@ def category_abc(spark: SparkSession, source: str | Tables, cuts: tuple[float, f
     a, b = (F.lit(Decimal(str(x))) for x in cuts)
     c = category_totals(tables(spark, source), status)
     order = Window.orderBy(F.col("gmv").desc(), F.col("category"))
-    c = c.select("category", "gmv", F.sum("gmv").over(_ALL).alias("_total"),
+    c = c.select("category", "gmv", F.sum("gmv").over(_all()).alias("_total"),
                  F.coalesce(F.sum("gmv").over(order.rowsBetween(Window.unboundedPreceding, -1)),
                             F.lit(Decimal("0.00"))).alias("_before"),
                  F.row_number().over(order).alias("rank"))
@@ -205,7 +207,7 @@ def category_concentration(spark: SparkSession, source: str | Tables, status: st
     order = Window.orderBy(F.col("gmv").desc(), F.col("category"))
     c = c.select("category", "gmv", F.row_number().over(order).alias("_rank"),
                  F.sum("gmv").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-                 F.sum("gmv").over(_ALL).alias("_total"))
+                 F.sum("gmv").over(_all()).alias("_total"))
     total = F.max("_total")
     g = c.agg(F.max("gmv").alias("_top1"),
               F.sum(F.when(F.col("_rank") <= 10, F.col("gmv"))).alias("_top10"),
@@ -249,7 +251,7 @@ def niche_categories(spark: SparkSession, source: str | Tables, max_orders: int
                      status: str = DELIVERED) -> DataFrame:
     """Categories below ``max_orders`` orders whose mean score beats the mean over categories."""
     s = _category_scores(tables(spark, source), status)
-    s = s.withColumn("_overall", F.avg("score").over(_ALL))
+    s = s.withColumn("_overall", F.avg("score").over(_all()))
     s = s.where((F.col("orders") < max_orders) & (F.col("score") > F.col("_overall")))
     return s.select("category", "orders", round_double(F.col("score"), 2).alias("avg_score"),
                     round_double(F.col("_overall"), 2).alias("overall_avg_score")).orderBy("category")

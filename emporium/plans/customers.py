@@ -22,7 +22,9 @@ from emporium.sources.tables import Tables, tables
 
 BUYER = "customer_unique_id"
 _TS = "order_purchase_timestamp"
-_ALL = Window.partitionBy()
+def _all() -> Window:
+    """A window over the whole (small) table."""
+    return Window.partitionBy()
 
 
 def _as_date(value: str | _dt.date) -> Column:
@@ -82,7 +84,7 @@ def rfm_segments(spark: SparkSession, source: str | Tables, as_of: str | _dt.dat
     cnt = F.col("user_cnt")
     return g.select(
         "rfm_segment", "user_cnt",
-        round_ratio(cnt * 100, F.sum("user_cnt").over(_ALL), 1).alias("pct"),
+        round_ratio(cnt * 100, F.sum("user_cnt").over(_all()), 1).alias("pct"),
         round_ratio(F.col("_r"), cnt, 1).alias("avg_recency"),
         round_ratio(F.col("_f"), cnt, 1).alias("avg_frequency"),
         round_ratio(F.col("_m"), cnt, 1).alias("avg_monetary"),
@@ -174,7 +176,7 @@ def purchase_frequency_mix(spark: SparkSession, source: str | Tables, status: st
     bucket = F.when(F.col("_n") == 1, "1").when(F.col("_n") <= 3, "2-3").otherwise("4+")
     g = per_buyer.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("buyers"))
     return g.select("bucket", "buyers",
-                    round_ratio(F.col("buyers"), F.sum("buyers").over(_ALL), 4).alias("share")).orderBy("bucket")
+                    round_ratio(F.col("buyers"), F.sum("buyers").over(_all()), 4).alias("share")).orderBy("bucket")
 
 
 def repeat_buyer_gmv(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
@@ -185,7 +187,7 @@ def repeat_buyer_gmv(spark: SparkSession, source: str | Tables, status: str = DE
     g = per_buyer.groupBy(kind.alias("buyer_type")).agg(F.count(F.lit(1)).alias("buyers"),
                                                       F.sum("_gmv").alias("_gmv"))
     return g.select("buyer_type", "buyers", F.round("_gmv", 2).cast("double").alias("gmv"),
-                    round_ratio(F.col("_gmv"), F.sum("_gmv").over(_ALL), 4, scale=2).alias("gmv_share")
+                    round_ratio(F.col("_gmv"), F.sum("_gmv").over(_all()), 4, scale=2).alias("gmv_share")
                     ).orderBy("buyer_type")
 
 
