@@ -51,11 +51,18 @@ def read_marketplace_csv(spark: SparkSession, path: str, table: str, encoding: s
     multi_line = table in MULTI_LINE_TABLES if multi_line is None else multi_line
     raw = (spark.read
            .option("header", True).option("inferSchema", False).option("encoding", encoding)
-           .option("multiLine", multi_line).option("quote", '"').option("escape", '"')
+           .option("multiLine", multi_line).option("quote", '"').option("escape", '"').option("lineSep", "\n")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("mode", "FAILFAST")
            .csv(path))
     raw = raw.toDF(*[_clean_name(c) for c in raw.columns])
+    # Records end at a line feed, so a carriage return inside a quoted field stays intact; one
+    # ending a CR LF record is removed from the record's last field (and its header name).
+    last = raw.columns[-1]
+    raw = raw.withColumnRenamed(last, last.rstrip("\r"))
+    last = raw.columns[-1]
+    stripped = F.regexp_replace(F.col(f"`{last}`"), "\r$", "")
+    raw = raw.withColumn(last, F.when(stripped != "", stripped))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{table}: header lacks columns {missing}")
