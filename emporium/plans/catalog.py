@@ -14,6 +14,8 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "payment_rollup": basics.payment_rollup,
     "review_rollup": basics.review_rollup,
     "order_item_fact": enrich.order_item_fact,
+    "fact_summary": enrich.fact_summary,
+    "purchase_time_features": enrich.purchase_time_features,
     "purchase_time_span": basics.purchase_time_span,
     "geolocation_city_centroids": basics.geolocation_city_centroids,
     "order_status_mix": basics.order_status_mix,

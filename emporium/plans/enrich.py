@@ -18,6 +18,22 @@ FACT_COLUMNS = (
     "purchase_month", "purchase_weekday", "purchase_hour")
 
 
+def purchase_time_fields(orders: DataFrame) -> DataFrame:
+    """Adds purchase year, 'yyyy-MM' month, full English weekday name and hour."""
+    ts = F.col("order_purchase_timestamp")
+    return orders.withColumns({
+        "purchase_year": F.year(ts),
+        "purchase_month": month_label(ts),
+        "purchase_weekday": weekday_name(ts),
+        "purchase_hour": F.hour(ts),
+    })
+
+
+def purchase_time_features(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Every order (any status) with its purchase year, month, weekday and hour."""
+    return purchase_time_fields(tables(spark, source).order_headers)
+
+
 def order_item_fact(spark: SparkSession, source: str | Tables) -> DataFrame:
     """One row per item of every order (any status), or one row for an order with no items.
 
@@ -35,13 +51,7 @@ def order_item_fact(spark: SparkSession, source: str | Tables) -> DataFrame:
     wide = (orders.join(t.order_items, "order_id", "left")
             .join(t.products, "product_id", "left")
             .join(translation, "product_category_name", "left"))
-    ts = F.col("order_purchase_timestamp")
-    wide = wide.withColumns({
-        "purchase_year": F.year(ts),
-        "purchase_month": month_label(ts),
-        "purchase_weekday": weekday_name(ts),
-        "purchase_hour": F.hour(ts),
-    })
+    wide = purchase_time_fields(wide)
     rest = [c for c in wide.columns if c not in FACT_COLUMNS]
     return wide.select(*FACT_COLUMNS, *rest)
 
@@ -55,8 +65,13 @@ def write_order_item_fact(fact: DataFrame, path: str, partition_by: str | None =
     writer.parquet(path)
 
 
-def fact_summary(fact: DataFrame) -> DataFrame:
-    """One row: rows, column list and first and last purchase time of the wide table."""
+def fact_summary(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """One row: rows, columns, column list and first and last purchase time of the wide table."""
+    return summary_of(order_item_fact(spark, source))
+
+
+def summary_of(fact: DataFrame) -> DataFrame:
+    """The one-row summary of a built wide table."""
     return fact.agg(F.count(F.lit(1)).alias("rows"),
                     F.min("order_purchase_timestamp").alias("first_purchase"),
                     F.max("order_purchase_timestamp").alias("last_purchase")).select(
