@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from emporium.plans import basics, categories, customers, delivery, enrich, outliers, payments, sales, sellers
+from emporium.plans import (basics, categories, customers, delivery, enrich, outliers, payments, primitives, sales,
+                            sellers)
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "table_shapes": basics.table_shapes,
@@ -68,4 +69,47 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "seller_concentration": sellers.seller_concentration,
     "seller_quadrants": sellers.seller_quadrants,
     "seller_price_benchmark": sellers.seller_price_benchmark,
+    "table_scan": primitives.table_scan,
+    "project_alias": primitives.project_alias,
+    "filter_equal": primitives.filter_equal,
+    "filter_in_list": primitives.filter_in_list,
+    "filter_compare_and": primitives.filter_compare_and,
+    "filter_or": primitives.filter_or,
+    "filter_having": primitives.filter_having,
+    "case_when": primitives.case_when,
+    "cte_subquery": primitives.cte_subquery,
+    "join_inner": primitives.join_inner,
+    "join_snowflake": primitives.join_snowflake,
+    "join_left_expand": primitives.join_left_expand,
+    "join_left_lookup": primitives.join_left_lookup,
+    "join_preaggregated": primitives.join_preaggregated,
+    "join_back_to_detail": primitives.join_back_to_detail,
+    "join_aggregates": primitives.join_aggregates,
+    "join_cross_scalar": primitives.join_cross_scalar,
+    "agg_group_keys": primitives.agg_group_keys,
+    "agg_sum": primitives.agg_sum,
+    "agg_avg": primitives.agg_avg,
+    "agg_count": primitives.agg_count,
+    "agg_count_distinct": primitives.agg_count_distinct,
+    "agg_min_max": primitives.agg_min_max,
+    "agg_conditional_flag": primitives.agg_conditional_flag,
+    "agg_ratio": primitives.agg_ratio,
+    "win_grand_total": primitives.win_grand_total,
+    "win_running_sum": primitives.win_running_sum,
+    "win_row_number_global": primitives.win_row_number_global,
+    "win_ntile": primitives.win_ntile,
+    "win_lag": primitives.win_lag,
+    "win_partition_aggregate": primitives.win_partition_aggregate,
+    "sort_multi_key": primitives.sort_multi_key,
+    "top_k": primitives.top_k,
+    "top_k_per_group": primitives.top_k_per_group,
+    "sort_by_list": primitives.sort_by_list,
+    "union_all": primitives.union_all,
+    "fn_parse_timestamp": primitives.fn_parse_timestamp,
+    "fn_datediff": primitives.fn_datediff,
+    "fn_round": primitives.fn_round,
+    "fn_nullif": primitives.fn_nullif,
+    "fn_coalesce": primitives.fn_coalesce,
+    "fn_arithmetic": primitives.fn_arithmetic,
+    "calendar_labels": primitives.calendar_labels,
 }
