@@ -69,6 +69,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
+        self._read: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -80,7 +81,11 @@ class Tables:
             return self._frames[name]
         if name not in SCHEMAS:
             raise KeyError(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        # One scan definition per table and bundle: DataFrames are immutable, and reusing one
+        # saves listing the files again for every reference.
+        if name not in self._read:
+            self._read[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._read[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
