@@ -59,6 +59,8 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "payment_pivot": payments.payment_pivot,
     "delivery_timeliness": delivery.delivery_timeliness,
     "delay_vs_rating": delivery.delay_vs_rating,
+    "state_delivery_timeliness": delivery.state_delivery_timeliness,
+    "category_delivery_delay": delivery.category_delivery_delay,
     "order_amount_quartiles": outliers.order_amount_quartiles,
     "order_outliers": outliers.order_outliers,
     "order_outliers_as_written": outliers.order_outliers_as_written,
@@ -69,6 +71,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "seller_concentration": sellers.seller_concentration,
     "seller_quadrants": sellers.seller_quadrants,
     "seller_price_benchmark": sellers.seller_price_benchmark,
+    "monthly_seller_activity": sellers.monthly_seller_activity,
     "table_scan": primitives.table_scan,
     "project_alias": primitives.project_alias,
     "filter_equal": primitives.filter_equal,

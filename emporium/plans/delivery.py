@@ -1,7 +1,10 @@
-"""Delivery analyses: monthly speed and lateness, and review score by days late.
+"""Delivery analyses: speed and lateness by month, customer state and category, and review
+score by days late.
 
 Days are differences of calendar dates, ignoring time of day.  Only delivered orders with a
-delivery date count.
+delivery date count.  Every report is built from additive per-group sums (orders, day totals,
+late orders), so partial sums combine map-side before any shuffle and the rounded means are
+exact.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
 from emporium.functions.numeric import round_double, round_ratio
-from emporium.operators.marts import DELIVERED, orders_with_status
+from emporium.operators.marts import DELIVERED, category_map, orders_with_status
 from emporium.operators.rollups import review_sums_of
 from emporium.sources.tables import Tables, tables
 
@@ -20,32 +23,42 @@ _DELIVERED_AT = "order_delivered_customer_date"
 _ESTIMATE = "order_estimated_delivery_date"
 
 
-def delivered_with_date(t: Tables, status: str = DELIVERED) -> DataFrame:
-    """Orders with the status and a delivery date."""
-    return orders_with_status(t, status, "order_id", _TS, _DELIVERED_AT, _ESTIMATE).where(
+def delivered_with_date(t: Tables, status: str = DELIVERED, *cols: str) -> DataFrame:
+    """Orders with the status and a delivery date, with any further order columns."""
+    return orders_with_status(t, status, "order_id", _TS, _DELIVERED_AT, _ESTIMATE, *cols).where(
         F.col(_DELIVERED_AT).isNotNull())
 
 
-def delivery_days(df: DataFrame) -> DataFrame:
+def delivery_days(df: DataFrame, *keep: str) -> DataFrame:
     """Adds ``month``, ``days_to_deliver`` and ``days_vs_estimate`` (negative when early)."""
-    return df.select("order_id", month_label(F.col(_TS)).alias("month"),
+    return df.select("order_id", *keep, month_label(F.col(_TS)).alias("month"),
                      F.datediff(F.col(_DELIVERED_AT), F.col(_TS)).alias("days_to_deliver"),
                      F.datediff(F.col(_DELIVERED_AT), F.col(_ESTIMATE)).alias("days_vs_estimate"))
 
 
-def timeliness_of(days: DataFrame) -> DataFrame:
-    """Monthly sums behind the timeliness report (additive, so also usable as running state)."""
-    return days.groupBy("month").agg(
+def timeliness_of(days: DataFrame, key: str = "month") -> DataFrame:
+    """Per-``key`` sums behind the timeliness report (additive, so also usable as running state)."""
+    return days.groupBy(key).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("days_to_deliver").alias("_deliver"),
         F.sum("days_vs_estimate").alias("_vs"), F.count_if(F.col("days_vs_estimate") > 0).alias("_late"))
 
 
+def combine_timeliness(sums: DataFrame, key: str) -> DataFrame:
+    """Adds finer timeliness sums up to ``key`` grain."""
+    return sums.groupBy(key).agg(*(F.sum(c).alias(c) for c in ("orders", "_deliver", "_vs", "_late")))
+
+
+def timeliness_columns() -> list[Column]:
+    """Orders, rounded mean days and late share from the timeliness sums."""
+    return ["orders",
+            round_ratio(F.col("_deliver"), F.col("orders"), 2).alias("avg_days_to_deliver"),
+            round_ratio(F.col("_vs"), F.col("orders"), 2).alias("avg_days_vs_estimate"),
+            round_ratio(F.col("_late"), F.col("orders"), 4).alias("late_share")]
+
+
 def timeliness_report(sums: DataFrame) -> DataFrame:
     """Rounded means and late share from the monthly sums."""
-    return sums.select("month", "orders",
-                       round_ratio(F.col("_deliver"), F.col("orders"), 2).alias("avg_days_to_deliver"),
-                       round_ratio(F.col("_vs"), F.col("orders"), 2).alias("avg_days_vs_estimate"),
-                       round_ratio(F.col("_late"), F.col("orders"), 4).alias("late_share")).orderBy("month")
+    return sums.select("month", *timeliness_columns()).orderBy("month")
 
 
 def delivery_timeliness(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
@@ -65,3 +78,52 @@ def delay_vs_rating(spark: SparkSession, source: str | Tables, status: str = DEL
     g = o.groupBy(_delay_bucket(F.col("days_vs_estimate")).alias("bucket")).agg(
         F.count(F.lit(1)).alias("reviewed_orders"), F.avg(score).alias("_score"))
     return g.select("bucket", "reviewed_orders", round_double(F.col("_score"), 2).alias("avg_score")).orderBy("bucket")
+
+
+def state_delivery_timeliness(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
+    """Delivery speed, days against the estimate and late share of delivered orders per customer
+    state, busiest states first.
+
+    Orders are summed per customer record before they meet the customer table, so the join sees
+    one row per customer record however many orders one record holds; the state totals then add
+    those sums.  Orders whose customer record is missing drop, as in the other customer views.
+    """
+    t = tables(spark, source)
+    per_customer = timeliness_of(delivery_days(delivered_with_date(t, status, "customer_id"), "customer_id"),
+                                 "customer_id")
+    states = per_customer.join(t.customers.select("customer_id", "customer_state"), "customer_id")
+    return (combine_timeliness(states, "customer_state")
+            .select("customer_state", *timeliness_columns())
+            .orderBy(F.col("orders").desc(), F.col("customer_state")))
+
+
+def category_delivery_delay(spark: SparkSession, source: str | Tables, status: str = DELIVERED,
+                            min_orders: int = 1) -> DataFrame:
+    """Delivery speed, lateness and review score of delivered orders per product category, the
+    latest-delivering categories first.
+
+    An order counts once in every translated category it holds an item of, however many items of
+    that category it has.  ``avg_review_score`` is the mean over the category's reviewed orders
+    of each order's mean score, so an order with several reviews still counts once.  Categories
+    with fewer than ``min_orders`` orders drop.
+
+    Items are reduced to distinct (order, category) pairs with a map-side partial aggregate
+    before the order join, and reviews to one row per order before theirs.
+    """
+    t = tables(spark, source)
+    pairs = (t.order_items.select("order_id", "product_id")
+             .join(category_map(t).select("product_id", F.col("product_category_name_english").alias("category")),
+                   "product_id")
+             .select("order_id", "category").distinct())
+    days = delivery_days(delivered_with_date(t, status))
+    reviews = review_sums_of(t.order_reviews)
+    j = pairs.join(days, "order_id").join(reviews, "order_id", "left")
+    score = F.col("score_sum").cast("double") / F.col("score_rows").cast("double")
+    g = j.groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("days_to_deliver").alias("_deliver"),
+        F.sum("days_vs_estimate").alias("_vs"), F.count_if(F.col("days_vs_estimate") > 0).alias("_late"),
+        F.count("score_rows").alias("reviewed_orders"), F.avg(score).alias("_score"))
+    return (g.where(F.col("orders") >= min_orders)
+            .select("category", *timeliness_columns(), "reviewed_orders",
+                    round_double(F.col("_score"), 2).alias("avg_review_score"))
+            .orderBy(F.col("late_share").desc(), F.col("orders").desc(), F.col("category")))
