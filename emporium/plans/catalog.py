@@ -43,6 +43,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "rating_sales_correlation": categories.rating_sales_correlation,
     "niche_categories": categories.niche_categories,
     "category_competition": categories.category_competition,
+    "category_freight_share": categories.category_freight_share,
     "rfm_scores": customers.rfm_scores,
     "rfm_segments": customers.rfm_segments,
     "buyer_cohorts": customers.buyer_cohorts,
@@ -72,6 +73,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "seller_quadrants": sellers.seller_quadrants,
     "seller_price_benchmark": sellers.seller_price_benchmark,
     "monthly_seller_activity": sellers.monthly_seller_activity,
+    "seller_customer_flows": sellers.seller_customer_flows,
     "table_scan": primitives.table_scan,
     "project_alias": primitives.project_alias,
     "filter_equal": primitives.filter_equal,

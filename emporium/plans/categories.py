@@ -1,5 +1,5 @@
 """Category analyses: Pareto ranking, growth, ratings against sales, stars, share trend, ABC
-classes, concentration, correlation, niches and seller competition.
+classes, concentration, correlation, niches, seller competition and freight share.
 
 A category is the English name of the product's source category, matched exactly; null and
 untranslated categories drop.  Item rows are first reduced to (category, order) grain, so an
@@ -276,3 +276,22 @@ def category_competition(spark: SparkSession, source: str | Tables, top: int = 5
                     round_ratio(F.col("_top"), F.col("_total"), 4, scale=2).alias("top5_share"),
                     round_ratio(F.col("_sq"), _cents(F.col("_total")) * _cents(F.col("_total")), 4).alias("hhi")
                     ).orderBy("category")
+
+
+def category_freight_share(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
+    """Freight against price of delivered items per translated category: items, GMV, freight,
+    mean freight per item and freight as a share of GMV, the categories whose shipping weighs
+    most on their price first.
+
+    Every item row counts once.  The sums are additive, so a category holding a large share of
+    all items is combined map-side into one partial row per task before the category shuffle.
+    """
+    items = categorized_items(tables(spark, source), status, item_cols=("price", "freight_value"))
+    g = items.groupBy("category").agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("_gmv"),
+                                      F.sum("freight_value").alias("_freight"))
+    return g.select(
+        "category", "items", round_money(F.col("_gmv"), 2).alias("gmv"),
+        round_money(F.col("_freight"), 2).alias("freight"),
+        round_ratio(F.col("_freight"), F.col("items"), 2, scale=2).alias("avg_freight_per_item"),
+        round_ratio(F.col("_freight"), F.col("_gmv"), 4, scale=2).alias("freight_share"),
+    ).orderBy(F.col("freight_share").desc_nulls_last(), "category")
