@@ -1,5 +1,5 @@
-"""Delivery analyses: speed and lateness by month, customer state and category, and review
-score by days late.
+"""Delivery analyses: speed and lateness by month, customer state and category, review score by
+days late, and freight cost by product weight.
 
 Days are differences of calendar dates, ignoring time of day.  Only delivered orders with a
 delivery date count.  Every report is built from additive per-group sums (orders, day totals,
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
-from emporium.functions.numeric import round_double, round_ratio
+from emporium.functions.numeric import round_double, round_money, round_ratio
 from emporium.operators.marts import DELIVERED, category_map, orders_with_status
 from emporium.operators.rollups import review_sums_of
 from emporium.sources.tables import Tables, tables
@@ -127,3 +127,48 @@ def category_delivery_delay(spark: SparkSession, source: str | Tables, status: s
             .select("category", *timeliness_columns(), "reviewed_orders",
                     round_double(F.col("_score"), 2).alias("avg_review_score"))
             .orderBy(F.col("late_share").desc(), F.col("orders").desc(), F.col("category")))
+
+
+# Product weight bands for the freight report: upper bounds in grams (exclusive) and labels, in
+# order; heavier products fall in the last band and products without a weight in "unknown".
+WEIGHT_BANDS: tuple[tuple[int, str], ...] = ((500, "0-0.5kg"), (2000, "0.5-2kg"), (5000, "2-5kg"),
+                                             (10000, "5-10kg"))
+HEAVIEST_BAND = "10kg+"
+UNKNOWN_BAND = "unknown"
+
+
+def _weight_band(grams: Column) -> tuple[Column, Column]:
+    """Band label and its 1-based position (``unknown`` last) for a weight in grams."""
+    label = F.when(grams.isNull(), F.lit(UNKNOWN_BAND))
+    order = F.when(grams.isNull(), F.lit(len(WEIGHT_BANDS) + 2))
+    for i, (upper, name) in enumerate(WEIGHT_BANDS, start=1):
+        label = label.when(grams < upper, F.lit(name))
+        order = order.when(grams < upper, F.lit(i))
+    return label.otherwise(F.lit(HEAVIEST_BAND)), order.otherwise(F.lit(len(WEIGHT_BANDS) + 1))
+
+
+def freight_by_weight_band(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
+    """Freight against price of delivered items per product weight band: items, GMV, freight,
+    mean freight and mean price per item and freight as a share of GMV, lightest band first.
+
+    Every item row of an order with the status counts once; items whose product is unknown or has
+    no weight fall in the ``unknown`` band.  Items are summed per product before the product
+    join, so a product holding a large share of all items is one partial row per task when it
+    meets the product table.
+    """
+    t = tables(spark, source)
+    items = t.order_items.select("order_id", "product_id", "price", "freight_value").join(
+        orders_with_status(t, status, "order_id"), "order_id")
+    per_product = items.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("_gmv"), F.sum("freight_value").alias("_freight"))
+    label, order = _weight_band(F.col("product_weight_g"))
+    banded = per_product.join(t.products.select("product_id", "product_weight_g"), "product_id", "left")
+    g = banded.groupBy(label.alias("weight_band"), order.alias("band_order")).agg(
+        F.sum("items").alias("items"), F.sum("_gmv").alias("_gmv"), F.sum("_freight").alias("_freight"))
+    return g.select(
+        "weight_band", "items", round_money(F.col("_gmv"), 2).alias("gmv"),
+        round_money(F.col("_freight"), 2).alias("freight"),
+        round_ratio(F.col("_freight"), F.col("items"), 2, scale=2).alias("avg_freight_per_item"),
+        round_ratio(F.col("_gmv"), F.col("items"), 2, scale=2).alias("avg_price_per_item"),
+        round_ratio(F.col("_freight"), F.col("_gmv"), 4, scale=2).alias("freight_share"),
+    ).orderBy("band_order")
