@@ -19,18 +19,31 @@ from emporium.session import ensure_checkpoint_dir
 _PART_SHIFT = 33  # monotonically_increasing_id() keeps the partition index above bit 33
 _ROW_MASK = (1 << _PART_SHIFT) - 1
 
+# Rows one task sorts and numbers within a range partition; the number of ranges grows with
+# the input so a partition stays this size however large the input is.
+ROWS_PER_RANGE = 2_000_000
+
 
 def global_positions(df: DataFrame, order_by: list[Column], name: str = "position",
-                     total: str | None = None, partitions: int | None = None) -> DataFrame:
+                     total: str | None = None, partitions: int | None = None,
+                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add the exact 1-based position of each row in ``order_by``, which must be a total order.
 
-    ``total``, if given, names a column holding the number of rows.  The range-partitioned and
-    sorted rows are checkpointed to the shared checkpoint folder, so counts and positions are
-    taken from the same partitions even if an executor is lost and a stage is recomputed.
+    ``total``, if given, names a column holding the number of rows.  Unless ``partitions`` is
+    given, the input is first checkpointed to the shared checkpoint folder and its row count
+    sets the number of ranges (at least ``spark.sql.shuffle.partitions``, at most
+    ``rows_per_range`` rows each); the range sampling and the shuffle then read that copy
+    instead of computing the input twice.  The range-partitioned and sorted rows are
+    checkpointed too, so counts and positions are taken from the same partitions even if an
+    executor is lost and a stage is recomputed.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    n = partitions
+    if n is None:
+        df = df.checkpoint(eager=True)
+        floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        n = max(floor, -(-df.count() // max(rows_per_range, 1)))
     ranged = (df.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)
               .withColumn("_row_id", F.monotonically_increasing_id())

@@ -36,6 +36,15 @@ def test_positions_do_not_depend_on_partition_count(spark):
     assert a == b
 
 
+def test_ranges_grow_with_the_rows(spark):
+    # 100 rows at 7 per range take 15 ranges, more than the session's shuffle partitions.
+    df = _data(spark, 100, 4, seed=2)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = global_positions(df, order, "p", rows_per_range=7)
+    want = df.select("id", "v", F.row_number().over(Window.orderBy(*order)).alias("p"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 @pytest.mark.parametrize("values", [[1, 80, 100, 104, 108, 112, 116, 120, 500], [Decimal("1.01"), Decimal("1.02")],
                                     [7], [3, 3, 3, 3, 9]])
 def test_exact_quantiles(spark, values):
