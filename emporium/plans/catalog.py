@@ -63,6 +63,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "state_delivery_timeliness": delivery.state_delivery_timeliness,
     "category_delivery_delay": delivery.category_delivery_delay,
     "freight_by_weight_band": delivery.freight_by_weight_band,
+    "freight_by_distance_band": delivery.freight_by_distance_band,
     "order_amount_quartiles": outliers.order_amount_quartiles,
     "order_outliers": outliers.order_outliers,
     "order_outliers_as_written": outliers.order_outliers_as_written,

@@ -1,5 +1,5 @@
 """Delivery analyses: speed and lateness by month, customer state and category, review score by
-days late, and freight cost by product weight.
+days late, and freight cost by product weight and by shipping distance.
 
 Days are differences of calendar dates, ignoring time of day.  Only delivered orders with a
 delivery date count.  Every report is built from additive per-group sums (orders, day totals,
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
 from emporium.functions.numeric import round_double, round_money, round_ratio
-from emporium.operators.marts import DELIVERED, category_map, orders_with_status
+from emporium.operators.marts import DELIVERED, broadcast_if_bounded, category_map, orders_with_status
 from emporium.operators.rollups import review_sums_of
 from emporium.sources.tables import Tables, tables
 
@@ -172,3 +172,78 @@ def freight_by_weight_band(spark: SparkSession, source: str | Tables, status: st
         round_ratio(F.col("_gmv"), F.col("items"), 2, scale=2).alias("avg_price_per_item"),
         round_ratio(F.col("_freight"), F.col("_gmv"), 4, scale=2).alias("freight_share"),
     ).orderBy("band_order")
+
+
+# Great-circle distance bands for the freight report: upper bounds in kilometres (exclusive) and
+# labels, in order; longer routes fall in the last band, and routes with an end of unknown
+# position in "unknown".
+DISTANCE_BANDS: tuple[tuple[int, str], ...] = ((100, "0-100km"), (500, "100-500km"), (1000, "500-1000km"),
+                                               (2000, "1000-2000km"))
+FARTHEST_BAND = "2000km+"
+EARTH_RADIUS_KM = 6371.0  # mean Earth radius used by the great-circle distance
+
+# Zip prefixes are a bounded code space; their centroids are broadcast only while they stay
+# under this many rows, which is checked before the hint is given.
+CENTROID_BROADCAST_ROWS = 1_000_000
+SELLER_BROADCAST_ROWS = 1_000_000
+
+
+def zip_centroids_of(geo: DataFrame) -> DataFrame:
+    """Geolocation points reduced to one mean position per zip prefix; repeats count."""
+    return geo.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
+
+
+def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Haversine distance in kilometres between two positions in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    h = (F.pow(F.sin((p2 - p1) / 2), 2)
+         + F.cos(p1) * F.cos(p2) * F.pow(F.sin((F.radians(lng2) - F.radians(lng1)) / 2), 2))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
+
+
+def _distance_band(km: Column) -> tuple[Column, Column]:
+    """Band label and its 1-based position (``unknown`` last) for a distance in kilometres."""
+    label = F.when(km.isNull(), F.lit(UNKNOWN_BAND))
+    order = F.when(km.isNull(), F.lit(len(DISTANCE_BANDS) + 2))
+    for i, (upper, name) in enumerate(DISTANCE_BANDS, start=1):
+        label = label.when(km < upper, F.lit(name))
+        order = order.when(km < upper, F.lit(i))
+    return label.otherwise(F.lit(FARTHEST_BAND)), order.otherwise(F.lit(len(DISTANCE_BANDS) + 1))
+
+
+def freight_by_distance_band(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
+    """Freight against price of delivered items per band of great-circle distance from the
+    seller's zip prefix to the customer's: items, GMV, freight, mean freight per item and
+    freight as a share of GMV, shortest band first.
+
+    A zip prefix's position is the mean of its geolocation points; routes with an end whose
+    prefix has no point fall in the ``unknown`` band.  Items whose seller or customer record is
+    missing drop.  Items are summed to (seller prefix, customer prefix) grain before the
+    positions are looked up, so a busy route is one partial row per task, and the distance is
+    computed once per route.
+    """
+    t = tables(spark, source)
+    orders = orders_with_status(t, status, "order_id", "customer_id")
+    items = t.order_items.select("order_id", "seller_id", "price", "freight_value").join(orders, "order_id")
+    sellers = broadcast_if_bounded(
+        t.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("seller_zip")), SELLER_BROADCAST_ROWS)
+    customers = t.customers.select("customer_id", F.col("customer_zip_code_prefix").alias("customer_zip"))
+    routes = (items.join(sellers, "seller_id").join(customers, "customer_id")
+              .groupBy("seller_zip", "customer_zip")
+              .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("_gmv"),
+                   F.sum("freight_value").alias("_freight")))
+    centroids = broadcast_if_bounded(zip_centroids_of(t.geolocation), CENTROID_BROADCAST_ROWS)
+    s_pos = centroids.select(F.col("zip").alias("seller_zip"), F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
+    c_pos = centroids.select(F.col("zip").alias("customer_zip"), F.col("lat").alias("_clat"),
+                             F.col("lng").alias("_clng"))
+    placed = routes.join(s_pos, "seller_zip", "left").join(c_pos, "customer_zip", "left")
+    label, order = _distance_band(great_circle_km(F.col("_slat"), F.col("_slng"), F.col("_clat"), F.col("_clng")))
+    g = placed.groupBy(label.alias("distance_band"), order.alias("band_order")).agg(
+        F.sum("items").alias("items"), F.sum("_gmv").alias("_gmv"), F.sum("_freight").alias("_freight"))
+    return g.select(
+        "distance_band", "items", round_money(F.col("_gmv"), 2).alias("gmv"),
+        round_money(F.col("_freight"), 2).alias("freight"),
+        round_ratio(F.col("_freight"), F.col("items"), 2, scale=2).alias("avg_freight_per_item"),
+        round_ratio(F.col("_freight"), F.col("_gmv"), 4, scale=2).alias("freight_share"),
+    ).orderBy("band_order")

@@ -1,10 +1,14 @@
 """Freight by weight band on hand-made rows (all invented for the test): band edges, products
-without a weight, items whose product is missing and an order of another status."""
+without a weight, items whose product is missing and an order of another status; and the
+great-circle distance behind the distance bands."""
 
 import datetime as dt
+import math
 from decimal import Decimal as D
 
-from emporium.plans.delivery import freight_by_weight_band
+from pyspark.sql import functions as F
+
+from emporium.plans.delivery import EARTH_RADIUS_KM, freight_by_weight_band, great_circle_km
 from emporium.sources.tables import SCHEMAS, Tables
 
 _T = dt.datetime(2017, 3, 1, 10, 0)
@@ -37,3 +41,15 @@ def test_bands_edges_and_unknown(spark):
         ("10kg+", 1, 200.0, 50.0, 50.0, 200.0, 0.25),
         ("unknown", 2, 20.0, 5.0, 2.5, 10.0, 0.25),
     ]
+
+
+def test_great_circle_distance(spark):
+    row = spark.range(1).select(
+        great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0)).alias("degree"),
+        great_circle_km(F.lit(90.0), F.lit(0.0), F.lit(-90.0), F.lit(0.0)).alias("poles"),
+        great_circle_km(F.lit(-23.5), F.lit(-46.6), F.lit(-23.5), F.lit(-46.6)).alias("same"),
+        great_circle_km(F.lit(None).cast("double"), F.lit(0.0), F.lit(1.0), F.lit(1.0)).alias("unknown")).first()
+    assert math.isclose(row.degree, 2 * math.pi * EARTH_RADIUS_KM / 360, rel_tol=1e-12)
+    assert math.isclose(row.poles, math.pi * EARTH_RADIUS_KM, rel_tol=1e-12)
+    assert row.same == 0.0
+    assert row.unknown is None
