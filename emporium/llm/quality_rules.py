@@ -66,11 +66,14 @@ def _repeated(w: Column) -> Column:
             (acc["total"] + i + k - F.greatest(i, acc["end"])).alias("total"), (i + k).alias("end")),
             lambda acc: acc["total"])
 
-    # Hashes of one word are paired into hashes of 2, 4 and 8 words.
+    def paired(hashes: Column, width: int) -> Column:
+        """Hashes of ``width`` words joined into hashes of twice as many."""
+        return bind(hashes, lambda h: F.transform(
+            F.slice(h, 1, F.size(h) - width), lambda x, i: F.xxhash64(x, F.get(h, i + width))))
+
     hashes, width = F.transform(w, lambda x: F.xxhash64(x)), 1
     while width < k:
-        hashes = bind(hashes, lambda h, d=width: F.transform(
-            F.slice(h, 1, F.size(h) - d), lambda x, i: F.xxhash64(x, F.get(h, i + d))))
+        hashes = paired(hashes, width)
         width *= 2
     count = bind(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
     return F.when(F.size(w) > k, count).otherwise(0)
