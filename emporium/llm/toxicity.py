@@ -19,58 +19,86 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: About as many labelled documents are sampled for training, from those of up to SAMPLE_BYTES.
-SAMPLE_DOCS = 12_000
+SAMPLE_DOCS = 6_000
 SAMPLE_BYTES = 40_000
-#: Rarer words get no weight.
-LEAST_DOCS = 5
+#: Words and stems in a smaller share of the sample, or in fewer than 5 texts, get no weight.
+LEAST_SHARE = 0.002
+STEM_BYTES = range(4, 9)
+DECAY = 5e-4
+EMPHASIS = 10.0
 
 _ENDS = b".!?\n"
 _PLAIN = bytes(10 if b in _ENDS else b if b >= 128 or chr(b).isalnum() or b == 39 else 32 for b in range(256)).lower()
 
 
 class SentenceModel(NamedTuple):
-    """Log-odds of a toxic sentence: ``bias`` plus the weights of its distinct words."""
+    """Log-odds of a toxic sentence: ``bias`` plus the weights of its distinct words' features."""
 
     bias: float
     weights: dict[bytes, float]
 
 
+class _WordWeights(dict):
+    """Word to the sum of its features' weights, computed when first asked for."""
+
+    def __init__(self, weights: dict[bytes, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: bytes) -> float:
+        self[word] = value = sum(self.weights.get(f, 0.0) for f in features(word))
+        return value
+
+
+def features(word: bytes) -> list[bytes]:
+    """The word itself and its stems: the first bytes of longer words, so that endings don't matter."""
+    return [word, *(word[:n] + b"-" for n in STEM_BYTES if len(word) > n)]
+
+
 def sentences(text: bytes) -> list[bytes]:
     """The sentences of a UTF-8 text in lower case, without punctuation, empty ones included."""
     return text.translate(_PLAIN).split(b"\n")
 
 
-def train(texts: list[bytes], toxic: list[int], rounds: int = 300, rate: float = 0.1,
-          decay: float = 2e-5) -> SentenceModel:
-    """Fit the sentence model to labels of whole texts by gradient descent with Adam."""
+def train(texts: list[bytes], toxic: list[int], rounds: int = 120, rate: float = 0.1,
+          decay: float = DECAY, emphasis: float = EMPHASIS) -> SentenceModel:
+    """Fit the sentence model to labels of whole texts by gradient descent with Adam.
+
+    Toxic texts, the rarer kind, count ``emphasis`` times.
+    """
     if not any(toxic):
         return SentenceModel(-30.0, {})
-    frequency = Counter(w for t in texts for w in set(t.translate(_PLAIN).split()))
-    index = {w: i for i, w in enumerate(sorted(w for w, n in frequency.items() if n >= LEAST_DOCS))}
-    word, sentence, doc = [], [], []
+    frequency = Counter(f for t in texts for f in {f for w in set(t.translate(_PLAIN).split()) for f in features(w)})
+    least = max(5, LEAST_SHARE * len(texts))
+    index = {f: i for i, f in enumerate(sorted(f for f, n in frequency.items() if n >= least))}
+    del frequency
+    places: dict[bytes, int] = {}
+    word, length, doc = [], [], []
     for d, text in enumerate(texts):
         for s in sentences(text):
-            if found := [index[w] for w in set(s.split()) if w in index]:
-                word.append(np.array(found, np.int32))
-                sentence.append(len(found))
-                doc.append(d)
-    doc, word = np.array(doc, np.int64), np.concatenate([*word, np.empty(0, np.int32)])
-    sentence = np.repeat(np.arange(len(doc)), sentence)
+            found = [places.setdefault(w, len(places)) for w in set(s.split())]
+            word.append(np.array(found, np.int32))
+            length.append(len(found))
+            doc.append(d)
+    doc, word, sentence = np.array(doc), np.concatenate(word), np.repeat(np.arange(len(length), dtype=np.int32), length)
+    pairs = np.array([(i, index[f]) for w, i in places.items() for f in features(w) if f in index], np.int32)
+    holder, feature = pairs.reshape(-1, 2).T.copy()
     label = np.array(toxic, bool)
     value = np.zeros(len(index) + 1)  # the bias comes last
     value[-1] = -6.0
     mean, square = np.zeros_like(value), np.zeros_like(value)
     for step in range(1, rounds + 1):
-        odds = value[-1] + np.bincount(sentence, value[word], len(doc))
+        odds = value[-1] + np.bincount(sentence, np.bincount(holder, value[feature], len(places))[word], len(doc))
         # -log(1 - p) of the sentences adds up to that of the document.
         total = np.bincount(doc, np.logaddexp(0, odds), len(texts)) + 1e-12
-        slope = np.where(label, -1 / np.expm1(np.minimum(total, 50)), 1.0)
+        slope = np.where(label, -emphasis / np.expm1(np.minimum(total, 50)), 1.0)
         change = slope[doc] / (1 + np.exp(-odds)) / len(texts)
-        gradient = np.append(np.bincount(word, change[sentence], len(index)) + decay * value[:-1], change.sum())
+        by_word = np.bincount(word, change[sentence], len(places))
+        gradient = np.append(np.bincount(feature, by_word[holder], len(index)) + decay * value[:-1], change.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return SentenceModel(float(value[-1]), {w: float(value[i]) for w, i in index.items()})
+    return SentenceModel(float(value[-1]), {f: float(value[i]) for f, i in index.items()})
 
 
 def toxic_spans(text: bytes, scores: list[float], least: float) -> list[dict]:
@@ -84,14 +112,11 @@ def toxic_spans(text: bytes, scores: list[float], least: float) -> list[dict]:
     return out
 
 
-def score_text(model: SentenceModel, text: bytes, least: float) -> tuple[float, list[dict]]:
-    """The score of a text and its toxic sentences."""
-    weight, none = model.weights.get, math.log1p(math.exp(model.bias))
-    total, odds = 0.0, []
-    for s in sentences(text):
-        x = model.bias + sum([weight(w, 0.0) for w in set(s.split())]) if s else model.bias
-        odds.append(x)
-        total += max(x, 0.0) + math.log1p(math.exp(-abs(x))) if s else none
+def score_text(bias: float, weights: dict[bytes, float], text: bytes, least: float) -> tuple[float, list[dict]]:
+    """The score of a text by the weights of its words, and its toxic sentences."""
+    weight = weights.__getitem__
+    odds = [bias + sum(map(weight, set(s.split()))) for s in sentences(text)]
+    total = sum([max(x, 0.0) + math.log1p(math.exp(-abs(x))) for x in odds])
     if max(odds) < math.log(least / (1 - least)):
         return -math.expm1(-total), []
     return -math.expm1(-total), toxic_spans(text, [1 / (1 + math.exp(-x)) for x in odds], least)
@@ -128,7 +153,8 @@ def with_toxicity(docs: DataFrame, model: SentenceModel, text_col: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [score_text(model, t.as_py() or b"", least) for t in batch.column(text_col).cast(pa.binary())]
+            weights = _WordWeights(model.weights)
+            found = [score_text(model.bias, weights, t.as_py() or b"", least) for t in batch.column(text_col).cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in names), pa.array([x for x, _ in found], pa.float64()),
                  pa.array([x for _, x in found], spans)], names=schema.names)
