@@ -29,9 +29,13 @@ _LAST = np.iinfo(np.int64).max
 
 
 class _WordHashes(dict):
-    """Word to 64-bit hash, computed when first asked for."""
+    """Word to 64-bit hash, kept for up to ``MOST`` words."""
+
+    MOST = 100_000
 
     def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.MOST:
+            self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
