@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from emporium.llm.text import saved
 
 BINS = 1 << 16
+#: Tasks over which a join by source spreads each source.
+SPREAD = 64
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -57,6 +59,14 @@ def pareto_rank(draw: Column, inclusion: Column) -> Column:
     return F.coalesce(F.try_divide(chosen, chosen + random), F.lit(1.0))
 
 
+def _with_source(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join ``sized`` with the row of its ``source``, which a large source meets in many tasks."""
+    sources = sources.withColumnRenamed("source", "of").withColumn(
+        "spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    sized = sized.withColumn("spread", F.floor(F.col("draw") * SPREAD).cast("int"))
+    return sized.join(sources, "spread").where(F.col("source").eqNullSafe(F.col("of"))).drop("spread")
+
+
 def plan_mix(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), growth: float = 1.5,
              most: float = 2.0) -> DataFrame:
     """One row per source with its size, target, ``whole`` copies, ``inclusion`` and ``cut``.
@@ -67,8 +77,7 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), growth: flo
     plan = saved(source_targets(sized, weights, growth, most).withColumn("whole", F.floor(ratio))
                  .withColumn("inclusion", ratio - F.floor(ratio)))
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
-    narrow = plan.select(F.col("source").alias("of"), "inclusion", wanted.alias("wanted"))
-    ranked = (sized.join(narrow, F.col("source").eqNullSafe(F.col("of")))
+    ranked = (_with_source(sized, plan.select("source", "inclusion", wanted.alias("wanted")))
               .withColumn("rank", pareto_rank(F.col("draw"), F.col("inclusion")))
               .withColumn("bin", F.floor(F.col("rank") * BINS)))
     before = Window.partitionBy("of").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,9 +106,8 @@ def with_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str, see
 
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` with its source's plan and ``copies``, how often the mix takes each row."""
-    plan = plan.withColumnRenamed("source", "of")
     entered = pareto_rank(F.col("draw"), F.col("inclusion")) <= F.col("cut")
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    return (_with_source(sized, plan).drop("of")
             .withColumn("copies", F.col("whole") + F.when(entered, 1).otherwise(0)))
 
 
