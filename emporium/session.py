@@ -31,6 +31,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder itself, the same for every session of the cluster.
+
+    Checkpoints lie in a subfolder that Spark names anew for each session; what later sessions
+    look up belongs here.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
