@@ -9,23 +9,18 @@ from pyspark.sql import functions as F
 
 
 def _accent_folding_table() -> tuple[str, str]:
-    """Precomposed lower-case Latin letters and their base letters.
+    """Precomposed lower-case letters of every script and their base letters.
 
-    Built by rule: every code point of the Latin-1 Supplement, Latin Extended-A/B and Latin
-    Extended Additional blocks whose canonical decomposition, with combining marks removed, is a
-    single different letter.
+    Built by rule: every code point whose canonical decomposition, with combining marks removed,
+    is a single different character.
     """
-    src: list[str] = []
-    dst: list[str] = []
-    for cp in list(range(0xC0, 0x250)) + list(range(0x1E00, 0x1F00)):
+    fold = {}
+    for cp in range(0xC0, 0x30000):
         ch = chr(cp).lower()
-        if len(ch) != 1 or ch in src:
-            continue
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+        if len(ch) == len(base) == 1 and base != ch:
+            fold[ch] = base
+    return "".join(fold), "".join(fold.values())
 
 
 _FOLD_SRC, _FOLD_DST = _accent_folding_table()

@@ -14,7 +14,7 @@ def python_key(s):
 
 def test_place_key_matches_unicode_rule(spark):
     names = ["São Paulo", "SAO PAULO ", " sao paulo", "São Paulo", "BRASÍLIA", "brasília\t", "Ñandú",
-             "Çàëïõû", "Łódź", "Đồng Nai", "plain"]
+             "Çàëïõû", "Łódź", "Đồng Nai", "plain", "Йошкар", "Άργος", "Ёлкино"]
     got = [r[0] for r in spark.createDataFrame([(n,) for n in names], "c string").select(place_key(F.col("c"))).collect()]
     assert got == [python_key(n) for n in names]
     assert len(set(got[:4])) == 1
