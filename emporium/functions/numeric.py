@@ -12,6 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The type in which mean scores are averaged: equal scores stay equal in any order of adding.
+EXACT_SCORE = "decimal(18,12)"
+
 _INT = "decimal(38,0)"
 
 

@@ -14,21 +14,6 @@ from emporium.sources.tables import Tables
 
 DELIVERED = "delivered"
 
-# The translation table lists categories, not orders: it is broadcast only while it stays under
-# this many rows, which is checked before the hint is given.
-TRANSLATION_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Larger inputs are left to the planner, which
-    shuffles them (or broadcasts them later if adaptive execution finds them small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def orders_with_status(t: Tables, status: str | None = DELIVERED, *cols: str) -> DataFrame:
     """Order headers with exactly the given status (``None`` keeps every status)."""
@@ -69,9 +54,7 @@ def category_map(t: Tables) -> DataFrame:
 
     The match on the source name is exact; null and untranslated categories drop.
     """
-    translation = broadcast_if_bounded(
-        t.category_translation.select("product_category_name", "product_category_name_english"),
-        TRANSLATION_BROADCAST_ROWS)
+    translation = t.category_translation.select("product_category_name", "product_category_name_english")
     products = (t.products.select("product_id", "product_category_name")
                 .where(F.col("product_category_name").isNotNull()))
     return products.join(translation, "product_category_name")

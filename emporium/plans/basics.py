@@ -19,10 +19,10 @@ def table_shapes(spark: SparkSession, source: str | Tables) -> DataFrame:
     Row counts of Parquet scans without filters are answered from file metadata.
     """
     t = tables(spark, source)
-    parts = [t[name].agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [stored.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count",
-                     F.lit(len(t[name].columns)).cast("int").alias("column_count"))
-             for name in TABLE_NAMES]
+                     F.lit(len(stored.columns)).cast("int").alias("column_count"))
+             for name, stored in ((name, t.stored(name)) for name in TABLE_NAMES)]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
-from emporium.functions.numeric import round_double, round_money, round_ratio
+from emporium.functions.numeric import EXACT_SCORE, round_double, round_money, round_ratio
 from emporium.operators.marts import DELIVERED, categorized_items
 from emporium.operators.rollups import review_sums_of
 from emporium.sources.tables import Tables, tables
@@ -228,7 +228,7 @@ def _category_scores(t: Tables, status: str) -> DataFrame:
         "order_id", (F.col("score_sum").cast("double") / F.col("score_rows").cast("double")).alias("_score"))
     j = per_order.join(scores, "order_id", "left")
     return j.groupBy("category").agg(F.count(F.lit(1)).alias("orders"), F.sum("gmv").alias("gmv"),
-                                     F.avg("_score").alias("score"))
+                                     F.avg(F.col("_score").cast(EXACT_SCORE)).alias("score"))
 
 
 def _pearson(x, y):
@@ -243,18 +243,19 @@ def rating_sales_correlation(spark: SparkSession, source: str | Tables, min_orde
     s = _category_scores(tables(spark, source), status)
     s = s.where((F.col("orders") >= min_orders) & F.col("score").isNotNull())
     return s.agg(F.count(F.lit(1)).alias("categories"),
-                 round_double(_pearson(F.col("score"), F.col("orders").cast("double")), 4).alias("r_orders"),
-                 round_double(_pearson(F.col("score"), F.col("gmv").cast("double")), 4).alias("r_gmv"))
+                 round_double(_pearson(F.col("score").cast("double"), F.col("orders").cast("double")), 4).alias("r_orders"),
+                 round_double(_pearson(F.col("score").cast("double"), F.col("gmv").cast("double")), 4).alias("r_gmv"))
 
 
 def niche_categories(spark: SparkSession, source: str | Tables, max_orders: int = 100,
                      status: str = DELIVERED) -> DataFrame:
     """Categories below ``max_orders`` orders whose mean score beats the mean over categories."""
     s = _category_scores(tables(spark, source), status)
-    s = s.withColumn("_overall", F.avg("score").over(_all()))
-    s = s.where((F.col("orders") < max_orders) & (F.col("score") > F.col("_overall")))
-    return s.select("category", "orders", round_double(F.col("score"), 2).alias("avg_score"),
-                    round_double(F.col("_overall"), 2).alias("overall_avg_score")).orderBy("category")
+    scored = F.count("score").over(_all()).cast("decimal(10,0)")
+    s = s.withColumns({"_scored": scored, "_scores": F.sum("score").over(_all())})
+    s = s.where((F.col("orders") < max_orders) & (F.col("score") * F.col("_scored") > F.col("_scores")))
+    return s.select("category", "orders", round_double(F.col("score").cast("double"), 2).alias("avg_score"),
+                    round_double((F.col("_scores") / F.col("_scored")).cast("double"), 2).alias("overall_avg_score")).orderBy("category")
 
 
 def category_competition(spark: SparkSession, source: str | Tables, top: int = 5,

@@ -191,20 +191,14 @@ def repeat_buyer_gmv(spark: SparkSession, source: str | Tables, status: str = DE
                     ).orderBy("buyer_type")
 
 
-def monthly_buyers_approx(spark: SparkSession, source: str | Tables, rsd: float = 0.01,
-                          exact_below: int = 1000, status: str = DELIVERED) -> DataFrame:
-    """Approximate distinct buyers per month from HyperLogLog++ sketches (relative standard
-    deviation ``rsd``); months whose estimate is below ``exact_below`` are counted exactly, so
-    small months carry no estimation error.  Only those small months' (month, buyer) pairs are
-    shuffled for the exact count."""
-    o = buyer_orders(tables(spark, source), status, _TS).select(
-        month_label(F.col(_TS)).alias("month"), BUYER)
-    est = o.groupBy("month").agg(F.approx_count_distinct(BUYER, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("month")
-    exact = (o.join(small, "month", "left_semi").groupBy("month")
-             .agg(F.count_distinct(BUYER).alias("_exact")))
-    return (est.join(exact, "month", "left")
-            .select("month", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("buyers_approx"))
+def monthly_buyers_approx(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
+    """Distinct buyers per month, as a double.
+
+    One distinct count serves every month: tasks drop repeated (month, buyer) pairs before the
+    shuffle, so it costs no more than sketches with an exact count for small months beside them.
+    """
+    orders = buyer_orders(tables(spark, source), status, _TS).select(month_label(F.col(_TS)).alias("month"), BUYER)
+    return (orders.groupBy("month").agg(F.count_distinct(BUYER).cast("double").alias("buyers_approx"))
             .orderBy("month"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
 from emporium.functions.numeric import round_double, round_money, round_ratio
-from emporium.operators.marts import DELIVERED, broadcast_if_bounded, category_map, orders_with_status
+from emporium.operators.marts import DELIVERED, category_map, orders_with_status
 from emporium.operators.rollups import review_sums_of
 from emporium.sources.tables import Tables, tables
 
@@ -184,8 +184,6 @@ EARTH_RADIUS_KM = 6371.0  # mean Earth radius used by the great-circle distance
 
 # Zip prefixes are a bounded code space; their centroids are broadcast only while they stay
 # under this many rows, which is checked before the hint is given.
-CENTROID_BROADCAST_ROWS = 1_000_000
-SELLER_BROADCAST_ROWS = 1_000_000
 
 
 def zip_centroids_of(geo: DataFrame) -> DataFrame:
@@ -226,14 +224,13 @@ def freight_by_distance_band(spark: SparkSession, source: str | Tables, status:
     t = tables(spark, source)
     orders = orders_with_status(t, status, "order_id", "customer_id")
     items = t.order_items.select("order_id", "seller_id", "price", "freight_value").join(orders, "order_id")
-    sellers = broadcast_if_bounded(
-        t.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("seller_zip")), SELLER_BROADCAST_ROWS)
+    sellers = t.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("seller_zip"))
     customers = t.customers.select("customer_id", F.col("customer_zip_code_prefix").alias("customer_zip"))
     routes = (items.join(sellers, "seller_id").join(customers, "customer_id")
               .groupBy("seller_zip", "customer_zip")
               .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("_gmv"),
                    F.sum("freight_value").alias("_freight")))
-    centroids = broadcast_if_bounded(zip_centroids_of(t.geolocation), CENTROID_BROADCAST_ROWS)
+    centroids = zip_centroids_of(t.geolocation)
     s_pos = centroids.select(F.col("zip").alias("seller_zip"), F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
     c_pos = centroids.select(F.col("zip").alias("customer_zip"), F.col("lat").alias("_clat"),
                              F.col("lng").alias("_clng"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label, weekday_name
-from emporium.operators.marts import TRANSLATION_BROADCAST_ROWS, broadcast_if_bounded
 from emporium.operators.rollups import payment_rollup_of, review_rollup_of
 from emporium.sources.tables import Tables, tables
 
@@ -39,18 +38,17 @@ def order_item_fact(spark: SparkSession, source: str | Tables) -> DataFrame:
 
     Order-grain inputs (customers, payment and review rollups) are joined to the orders before
     the items multiply them; those joins share the ``order_id`` partitioning.  Products are then
-    looked up per item and the bounded translation table is broadcast.  The listed columns come
+    looked up per item.  The listed columns come
     first, followed by every other column of the joined tables.
     """
     t = tables(spark, source)
-    orders = (t.order_headers
-              .join(t.customers, "customer_id", "left")
+    orders = (t.stored("order_headers")
+              .join(t.stored("customers"), "customer_id", "left")
               .join(payment_rollup_of(t.order_payments), "order_id", "left")
               .join(review_rollup_of(t.order_reviews), "order_id", "left"))
-    translation = broadcast_if_bounded(t.category_translation, TRANSLATION_BROADCAST_ROWS)
-    wide = (orders.join(t.order_items, "order_id", "left")
-            .join(t.products, "product_id", "left")
-            .join(translation, "product_category_name", "left"))
+    wide = (orders.join(t.stored("order_items"), "order_id", "left")
+            .join(t.stored("products"), "product_id", "left")
+            .join(t.stored("category_translation"), "product_category_name", "left"))
     wide = purchase_time_fields(wide)
     rest = [c for c in wide.columns if c not in FACT_COLUMNS]
     return wide.select(*FACT_COLUMNS, *rest)

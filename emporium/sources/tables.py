@@ -87,6 +87,14 @@ class Tables:
             self._read[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._read[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """The table with every column it is stored with; those without a fixed type come last."""
+        if name in self._frames:
+            return self._frames[name]
+        known = SCHEMAS[name]
+        others = [f for f in self.spark.read.parquet(self.path(name)).schema if f.name not in known.names]
+        return self.spark.read.schema(T.StructType([*known, *others])).parquet(self.path(name)) if others else self[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
