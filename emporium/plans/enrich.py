@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label, weekday_name
 from emporium.operators.rollups import payment_rollup_of, review_rollup_of
+from emporium.sources.store import store_table
 from emporium.sources.tables import Tables, tables
 
 FACT_COLUMNS = (
@@ -54,13 +55,9 @@ def order_item_fact(spark: SparkSession, source: str | Tables) -> DataFrame:
     return wide.select(*FACT_COLUMNS, *rest)
 
 
-def write_order_item_fact(fact: DataFrame, path: str, partition_by: str | None = "purchase_month") -> None:
-    """Write the wide table as Parquet, by default partitioned on purchase month so later
-    month-bounded reads prune whole folders."""
-    writer = fact.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def store_order_item_fact(spark: SparkSession, source: str | Tables, folder: str | None = None) -> DataFrame:
+    """Build the wide table, store it as the newest ``order_item_fact`` and return the stored rows."""
+    return store_table(order_item_fact(spark, source), "order_item_fact", folder)
 
 
 def fact_summary(spark: SparkSession, source: str | Tables) -> DataFrame:

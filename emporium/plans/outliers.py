@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.marts import order_amounts
 from emporium.operators.positions import exact_quantiles
+from emporium.sources.store import store_table
 from emporium.sources.tables import Tables, tables
 
 
@@ -83,9 +84,9 @@ def orders_without_outliers(spark: SparkSession, source: str | Tables, k: float
     return j.where(F.col("order_amount").isNull() | ~outlier).select("order_id", "order_status", "order_amount")
 
 
-def write_orders_without_outliers(df: DataFrame, path: str) -> None:
-    """Store the cleaned order table as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+def store_orders_without_outliers(spark: SparkSession, source: str | Tables, folder: str | None = None) -> DataFrame:
+    """Store the cleaned orders as the newest ``orders_without_outliers`` and return the stored rows."""
+    return store_table(orders_without_outliers(spark, source), "orders_without_outliers", folder)
 
 
 def order_amount_quartiles_approx(spark: SparkSession, source: str | Tables, accuracy: int = 100_000,

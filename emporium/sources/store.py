@@ -10,11 +10,14 @@ Nothing here deletes an earlier version.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.session import shared_dir
+
 
 def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
@@ -66,3 +69,14 @@ def read_latest(spark: SparkSession, folder: str, key=None) -> DataFrame | None:
         return None
     chosen = max(versions, key=(lambda r: key(r[0])) if key else (lambda r: (r[1], r[0])))
     return read_version(spark, folder, chosen[0])
+
+
+def store_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Store ``df`` as the newest version of the table ``name`` and return the stored rows.
+
+    Tables lie in ``folder``, by default ``tables`` in the cluster's shared folder.
+    """
+    home = f"{(folder or f'{shared_dir(df.sparkSession)}/tables').rstrip('/')}/{name}"
+    version = uuid.uuid4().hex
+    write_version(df, home, version)
+    return read_version(df.sparkSession, home, version)
