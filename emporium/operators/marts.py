@@ -67,9 +67,10 @@ def categorized_items(t: Tables, status: str | None = DELIVERED,
 
     Adds ``category`` (the English name) and ``product_category_name`` (the source name).
     """
-    items = delivered_items(t, status, order_cols, tuple(dict.fromkeys(("product_id",) + item_cols)))
+    items = t.order_items.select("order_id", *dict.fromkeys(("product_id",) + item_cols))
     cats = category_map(t).withColumnRenamed("product_category_name_english", "category")
-    return items.join(cats, "product_id")
+    # Orders come last: the rows then lie by order, as sums per category and order need them.
+    return items.join(cats, "product_id").join(orders_with_status(t, status, "order_id", *order_cols), "order_id")
 
 
 def buyer_orders(t: Tables, status: str | None = DELIVERED, *order_cols: str) -> DataFrame:
@@ -79,6 +80,21 @@ def buyer_orders(t: Tables, status: str | None = DELIVERED, *order_cols: str) ->
     return orders.join(customers, "customer_id")
 
 
+def with_buyer_days(orders: DataFrame, name: str, per_day: Column, over_days: Column) -> DataFrame:
+    """``orders`` with ``_day``, the day of purchase, and ``name``, a value taken from all days of the buyer.
+
+    ``per_day`` reduces a buyer's orders of one day to ``_value``, and ``over_days`` is a window
+    expression over the rows ``(customer_unique_id, _day, _value)``.  The result meets the orders
+    by buyer and day, so a buyer with a large share of all orders is spread over many tasks, and no
+    task holds more of a buyer than one row for each day.  Orders without a buyer drop.
+    """
+    day = F.coalesce(F.to_date("order_purchase_timestamp"), F.to_date(F.lit("0001-01-01")))
+    orders = orders.withColumn("_day", day)
+    keys = ["customer_unique_id", "_day"]
+    days = orders.groupBy(*keys).agg(per_day.alias("_value")).select(*keys, over_days.alias(name))
+    return orders.join(days, keys)
+
+
 def buyer_sales(t: Tables, status: str | None = DELIVERED, *order_cols: str) -> DataFrame:
     """Orders with the status that have items, with buyer, ``gmv`` and ``items``."""
     sales = order_sales(t, status, "customer_id", *order_cols)

@@ -3,8 +3,8 @@ funnels, purchase frequency and repeat-buyer GMV.
 
 A buyer is a ``customer_unique_id``; orders reach it through their ``customer_id``.  Per-buyer
 tables grow with the data, so nothing here ranks buyers in one partition: quartile tiles come
-from exact global positions (:mod:`emporium.operators.positions`) and per-buyer sequences from a
-range-partitioned global order, which also splits buyers with very many orders.
+from exact global positions (:mod:`emporium.operators.positions`), and per-buyer sequences are
+built from days, which also splits buyers with very many orders.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
 from emporium.functions.numeric import round_ratio
-from emporium.operators.marts import DELIVERED, buyer_orders, buyer_sales
+from emporium.operators.marts import DELIVERED, buyer_orders, buyer_sales, with_buyer_days
 from emporium.operators.positions import global_positions, tile_of
 from emporium.sources.tables import Tables, tables
 
@@ -126,15 +126,14 @@ def cohort_retention(spark: SparkSession, source: str | Tables, from_month: str
 def order_sequence(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
     """Number each buyer's delivered orders by purchase time, ties by order id.
 
-    Orders are placed in one global order (buyer, time, id) by range partitioning, which splits
-    even a buyer holding a large share of all orders across tasks; a buyer's sequence number is
-    its global position minus the position of the buyer's first order.
+    Orders are numbered within each day of a buyer, after the count of the buyer's earlier days,
+    so a buyer holding a large share of all orders is split by day across tasks.
     """
     o = buyer_orders(tables(spark, source), status, _TS).select(BUYER, "order_id", _TS)
-    p = global_positions(o, [F.col(BUYER).asc(), F.col(_TS).asc(), F.col("order_id").asc()], "_pos")
-    first = p.groupBy(BUYER).agg(F.min("_pos").alias("_first"))
-    return p.join(first, BUYER).select(BUYER, "order_id", _TS,
-                                       (F.col("_pos") - F.col("_first") + 1).cast("int").alias("order_seq"))
+    before = Window.partitionBy(BUYER).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    o = with_buyer_days(o, "_earlier", F.count(F.lit(1)), F.coalesce(F.sum("_value").over(before), F.lit(0)))
+    place = F.row_number().over(Window.partitionBy(BUYER, "_day").orderBy(_TS, "order_id"))
+    return o.select(BUYER, "order_id", _TS, (F.col("_earlier") + place).cast("int").alias("order_seq"))
 
 
 def _step_label(k: int) -> str:

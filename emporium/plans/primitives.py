@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label, year_label
 from emporium.functions.numeric import round_money, round_ratio
-from emporium.operators.marts import (DELIVERED, buyer_orders, category_map, order_amounts, orders_with_status)
+from emporium.operators.marts import (DELIVERED, buyer_orders, category_map, order_amounts, orders_with_status,
+                                      with_buyer_days)
 from emporium.operators.positions import global_positions, tile_of
 from emporium.operators.rollups import payment_rollup_of
 from emporium.sources.tables import TABLE_NAMES, Tables, tables
@@ -86,8 +87,8 @@ def case_when(spark: SparkSession, source: str | Tables) -> DataFrame:
 def cte_subquery(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
     """Delivered orders of repeat buyers: a per-buyer count is formed once and reused."""
     o = buyer_orders(tables(spark, source), status, _TS)
-    repeat = o.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") > 1)
-    return o.join(repeat, "customer_unique_id").select("customer_unique_id", "order_id", _TS, "orders")
+    counted = with_buyer_days(o, "orders", F.count(F.lit(1)), F.sum("_value").over(Window.partitionBy("customer_unique_id")))
+    return counted.where(F.col("orders") > 1).select("customer_unique_id", "order_id", _TS, "orders")
 
 
 def join_inner(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
@@ -134,8 +135,9 @@ def join_preaggregated(spark: SparkSession, source: str | Tables) -> DataFrame:
 def join_back_to_detail(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
     """Delivered orders with their buyer's first purchase time attached."""
     o = buyer_orders(tables(spark, source), status, _TS)
-    first = o.groupBy("customer_unique_id").agg(F.min(_TS).alias("first_purchase"))
-    return o.join(first, "customer_unique_id").select("order_id", "customer_unique_id", _TS, "first_purchase")
+    first = F.min("_value").over(Window.partitionBy("customer_unique_id"))
+    return with_buyer_days(o, "first_purchase", F.min(_TS), first).select(
+        "order_id", "customer_unique_id", _TS, "first_purchase")
 
 
 def join_aggregates(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
