@@ -77,18 +77,27 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
         r + F.call_function("div", position - 1 - big, q) + 1).cast("int")
 
 
-def exact_quantiles(df: DataFrame, value: str, tiebreak: str,
-                    fractions: dict[str, float | str | Decimal]) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, fractions: dict[str, float | str | Decimal]) -> DataFrame:
     """One row: ``n`` and, for each named fraction ``f``, the continuous percentile of ``value``.
 
     The percentile is the value at position ``1 + (n - 1) f`` in ascending order, interpolated
     linearly between its two neighbours in exact decimal arithmetic.  ``value`` must be a
-    decimal or an integer.  With no rows, ``n`` is 0 and the percentiles are null.
+    decimal or an integer; nulls are left out.  Without values, ``n`` is 0 and the percentiles null.
+
+    Rows are reduced to a count for each distinct value before they are ordered, so one task
+    orders no more rows than there are different amounts of money, however many orders there are.
     """
-    ranked = global_positions(df.select(value, tiebreak),
-                              [F.col(value).asc(), F.col(tiebreak).asc()], total="_n")
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = counts.select(
+        value, "_rows", F.sum("_rows").over(Window.partitionBy()).alias("_n"),
+        F.sum("_rows").over(Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"))
     n = F.col("_n")
-    aggs = [F.count(F.lit(1)).alias("n")]
+
+    def at(position: Column) -> Column:
+        held = (position <= F.col("_upto")) & (position > F.col("_upto") - F.col("_rows"))
+        return F.max(F.when(held, F.col(value)))
+
+    aggs = [F.coalesce(F.sum("_rows"), F.lit(0)).alias("n")]
     parts = []
     for label, frac in fractions.items():
         f = F.lit(Decimal(str(frac)))
@@ -96,9 +105,7 @@ def exact_quantiles(df: DataFrame, value: str, tiebreak: str,
         base = F.floor(h)
         lo = base + 1
         hi = F.least(lo + 1, n)
-        aggs += [F.max(F.when(F.col("position") == lo, F.col(value))).alias(f"_{label}_lo"),
-                 F.max(F.when(F.col("position") == hi, F.col(value))).alias(f"_{label}_hi"),
-                 F.max(h - base).alias(f"_{label}_frac")]
+        aggs += [at(lo).alias(f"_{label}_lo"), at(hi).alias(f"_{label}_hi"), F.max(h - base).alias(f"_{label}_frac")]
         parts.append(label)
     stats = ranked.agg(*aggs)
     return stats.select(

@@ -1,7 +1,7 @@
 """Order amount quartiles and IQR outliers.
 
 An order amount is the exact sum of its item prices, over every status.  Quartiles are exact
-continuous percentiles from distributed global positions (no task holds all amounts); the fences
+continuous percentiles, found from the number of orders at each distinct amount; the fences
 are exact decimals and reach the outlier filters as one scalar subquery.
 """
 
@@ -20,7 +20,7 @@ from emporium.sources.tables import Tables, tables
 
 def amount_fences(amounts: DataFrame, k: float | str | Decimal = 1.5) -> DataFrame:
     """One row: orders, q1, q3, iqr and the lower and upper fences, all exact decimals."""
-    q = exact_quantiles(amounts, "order_amount", "order_id", {"q1": 0.25, "q3": 0.75})
+    q = exact_quantiles(amounts, "order_amount", {"q1": 0.25, "q3": 0.75})
     kk = F.lit(Decimal(str(k)))
     iqr = F.col("q3") - F.col("q1")
     return q.select(F.col("n").alias("orders"), "q1", "q3", iqr.alias("iqr"),

@@ -50,7 +50,7 @@ def test_ranges_grow_with_the_rows(spark):
 def test_exact_quantiles(spark, values):
     rows = [(i, Decimal(str(v))) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "id long, x decimal(18,2)")
-    got = exact_quantiles(df, "x", "id", {"q1": 0.25, "q3": 0.75}).first()
+    got = exact_quantiles(df, "x", {"q1": 0.25, "q3": 0.75}).first()
     s = sorted(Decimal(str(v)) for v in values)
 
     def cont(f):
@@ -67,11 +67,11 @@ def test_quartile_edge_vector(spark):
     # The lower fence case: quartiles 100 and 116, fences 76 and 140.
     df = spark.createDataFrame([(i, Decimal(v)) for i, v in enumerate([1, 80, 100, 104, 108, 112, 116, 120, 500])],
                                "id long, x decimal(18,2)")
-    got = exact_quantiles(df, "x", "id", {"q1": 0.25, "q3": 0.75}).first()
+    got = exact_quantiles(df, "x", {"q1": 0.25, "q3": 0.75}).first()
     assert (got["q1"], got["q3"]) == (Decimal("100"), Decimal("116"))
 
 
 def test_exact_quantiles_empty(spark):
     df = spark.createDataFrame([], "id long, x decimal(18,2)")
-    got = exact_quantiles(df, "x", "id", {"q1": 0.25}).first()
+    got = exact_quantiles(df, "x", {"q1": 0.25}).first()
     assert got["n"] == 0 and got["q1"] is None
