@@ -44,6 +44,14 @@ def category_totals(t: Tables, status: str = DELIVERED) -> DataFrame:
                  F.sum("items").alias("items")))
 
 
+def category_gmv(t: Tables, status: str, *extra: str) -> DataFrame:
+    """One row per category (and ``month`` if asked for) with its exact ``gmv``."""
+    items = categorized_items(t, status, order_cols=("order_purchase_timestamp",) if extra else ())
+    if extra:
+        items = items.withColumn("month", month_label(F.col("order_purchase_timestamp")))
+    return items.groupBy("category", *extra).agg(F.sum("price").alias("gmv"))
+
+
 def category_pareto(spark: SparkSession, source: str | Tables, n: int = 10,
                     status: str = DELIVERED) -> DataFrame:
     """Top ``n`` categories by rounded GMV with share, cumulative share (ties share one value)
@@ -153,29 +161,20 @@ def category_share_trend(spark: SparkSession, source: str | Tables, n: int = 5,
     """Monthly GMV and share of month for the overall top ``n`` categories, 0 where a top
     category had no sales in a month.
 
-    The top names (at most ``n``) are fixed first; each month then becomes one row with one
-    column per top category, which is unpivoted, so no month-by-category grid is joined.
+    Items are summed once per month and category.  That small table is ranked, and each of its
+    months looks up the top names among its own sums.
     """
-    t = tables(spark, source)
-    c = category_totals(t, status)
-    top = [r["category"] for r in
-           c.orderBy(F.col("gmv").desc(), F.col("category")).limit(n).select("category").collect()]
-    ci = categorized_items(t, status, order_cols=("order_purchase_timestamp",)).withColumn(
-        "month", month_label(F.col("order_purchase_timestamp")))
-    cols = {f"_c{i}": F.coalesce(F.sum(F.when(F.col("category") == F.lit(name), F.col("price"))),
-                                 F.lit(Decimal("0.00")))
-            for i, name in enumerate(top)}
-    wide = ci.groupBy("month").agg(F.sum("price").alias("_month"), *[v.alias(k) for k, v in cols.items()])
-    if not top:
-        return spark.createDataFrame([], "month string, category string, gmv double, share double")
-    long = wide.select("month", "_month", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("category"), F.col(f"_c{i}").alias("gmv"))
-        for i, name in enumerate(top)])).alias("_v"))
-    return long.select(
-        "month", F.col("_v.category").alias("category"),
-        round_money(F.col("_v.gmv"), 2).alias("gmv"),
-        round_ratio(F.col("_v.gmv"), F.col("_month"), 4, scale=2).alias("share")
-    ).orderBy("month", "category")
+    c = category_gmv(tables(spark, source), status, "month")
+    c = c.withColumn("_total", F.sum("gmv").over(Window.partitionBy("category")))
+    c = c.withColumn("_rank", F.dense_rank().over(Window.orderBy(F.col("_total").desc(), F.col("category"))))
+    c = c.withColumn("_top", F.collect_set(F.when(F.col("_rank") <= n, F.col("category"))).over(_all()))
+    months = c.groupBy("month").agg(
+        F.sum("gmv").alias("_month"), F.first("_top").alias("_top"),
+        F.map_from_entries(F.collect_list(F.struct("category", "gmv"))).alias("_gmv"))
+    long = months.select("month", "_month", "_gmv", F.explode("_top").alias("category"))
+    gmv = F.coalesce(F.try_element_at("_gmv", F.col("category")), F.lit(Decimal("0.00")))
+    return long.select("month", "category", round_money(gmv, 2).alias("gmv"),
+                       round_ratio(gmv, F.col("_month"), 4, scale=2).alias("share")).orderBy("month", "category")
 
 
 def category_abc(spark: SparkSession, source: str | Tables, cuts: tuple[float, float] = (0.8, 0.95),
@@ -183,7 +182,7 @@ def category_abc(spark: SparkSession, source: str | Tables, cuts: tuple[float, f
     """Class categories core, potential or tail by the GMV share of the categories ranked
     before them (so the first category is always core)."""
     a, b = (F.lit(Decimal(str(x))) for x in cuts)
-    c = category_totals(tables(spark, source), status)
+    c = category_gmv(tables(spark, source), status)
     order = Window.orderBy(F.col("gmv").desc(), F.col("category"))
     c = c.select("category", "gmv", F.sum("gmv").over(_all()).alias("_total"),
                  F.coalesce(F.sum("gmv").over(order.rowsBetween(Window.unboundedPreceding, -1)),
@@ -203,7 +202,7 @@ def _cents(col):
 
 def category_concentration(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
     """Top-1 and top-10 GMV share, categories needed for 80% of GMV, and the HHI (exact)."""
-    c = category_totals(tables(spark, source), status)
+    c = category_gmv(tables(spark, source), status)
     order = Window.orderBy(F.col("gmv").desc(), F.col("category"))
     c = c.select("category", "gmv", F.row_number().over(order).alias("_rank"),
                  F.sum("gmv").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
