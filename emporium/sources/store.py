@@ -35,8 +35,12 @@ def committed_versions(spark: SparkSession, folder: str) -> list[tuple[str, _dt.
     return sorted(((r[0], r[1], r[2]) for r in rows), key=lambda r: (r[1], r[0]))
 
 
-def is_committed(spark: SparkSession, folder: str, version: str) -> bool:
-    return any(v == version for v, _, _ in committed_versions(spark, folder))
+def committed_rows(spark: SparkSession, folder: str, version: str) -> int | None:
+    """The rows of a committed version; None if it was never committed.  Only its own marker is read."""
+    try:
+        return spark.read.parquet(f"{folder.rstrip('/')}/commits/version={version}").first()["rows"]
+    except AnalysisException:
+        return None
 
 
 def write_version(df: DataFrame, folder: str, version: str) -> int:
@@ -47,9 +51,9 @@ def write_version(df: DataFrame, folder: str, version: str) -> int:
     """
     spark = df.sparkSession
     base = folder.rstrip("/")
-    done = {v: n for v, _, n in committed_versions(spark, base)}
-    if version in done:
-        return done[version]
+    done = committed_rows(spark, base, version)
+    if done is not None:
+        return done
     df.write.mode("overwrite").parquet(f"{base}/data/version={version}")
     rows = spark.read.parquet(f"{base}/data/version={version}").count()
     marker = spark.createDataFrame([(version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), rows)],

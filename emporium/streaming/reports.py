@@ -24,12 +24,15 @@ from emporium.functions.numeric import round_money, round_ratio
 from emporium.operators.marts import DELIVERED
 from emporium.plans.basics import status_mix_of
 from emporium.plans.delivery import delivery_days, timeliness_of, timeliness_report
-from emporium.session import ensure_checkpoint_dir
-from emporium.sources.store import read_latest, write_version
+from emporium.session import shared_dir
+from emporium.sources.store import read_latest, read_version, write_version
 from emporium.sources.tables import SCHEMAS
 
 _TS = "order_purchase_timestamp"
 
+#: Micro-batches after which the order log of the GMV stream starts anew from each order's newest row.
+BATCHES_PER_LOG = 50
+
 
 def table_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of ``<root>/<table>.parquet`` (a file or a folder that new files land in)."""
@@ -42,11 +45,11 @@ def table_stream(spark: SparkSession, root: str, table: str, max_files_per_trigg
 
 def stream_home(spark: SparkSession, name: str, root: str, home: str | None) -> str:
     """Folder for a stream's checkpoint and stored results; by default one per source folder
-    inside the shared checkpoint folder."""
+    inside the cluster's shared folder, where later sessions find it and go on."""
     if home:
         return home.rstrip("/")
     key = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{key}"
+    return f"{shared_dir(spark)}/streams/{name}-{key}"
 
 
 def _version(epoch: int) -> str:
@@ -126,26 +129,45 @@ def _order_state(spark: SparkSession, root: str, status: str, max_files_per_trig
         F.max("delivered").alias("delivered"), F.sum("price").alias("gmv"), F.sum("item").alias("items"))
 
 
+def _newest_orders(log: DataFrame) -> DataFrame:
+    """The last logged row of each order."""
+    state = F.struct("month", "customer_id", "delivered", "gmv", "items")
+    return log.groupBy("order_id").agg(F.max_by(state, "epoch").alias("o")).select("order_id", "o.*")
+
+
 def start_monthly_gmv(spark: SparkSession, root: str, home: str | None = None, trigger: dict | None = None,
                       status: str = DELIVERED, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep monthly GMV current.
 
     Each micro-batch carries the orders whose totals changed.  They are appended to an order log
     partitioned by month; only the months they touch are recomputed (from each order's newest
-    log row, pruned to those months) and merged into the previous report version.
+    log row, pruned to those months) and merged into the previous report version.  After
+    ``BATCHES_PER_LOG`` batches a new log starts with the newest row of each order, so what a batch
+    reads does not grow with the age of the stream.
     """
     home = stream_home(spark, "monthly_gmv", root, home)
-    log = f"{home}/order_log"
 
     def store(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").partitionBy("month").parquet(f"{log}/epoch={_version(epoch)}")
-        touched = [r["month"] for r in batch.where(F.col("month").isNotNull()).select("month").distinct().collect()]
-        previous = _latest(spark, f"{home}/result")
+        def log(number: int) -> str:
+            return f"{home}/order_log/{number:06d}"
+
+        def append(rows: DataFrame, number: int, at: int) -> None:
+            rows.write.mode("overwrite").partitionBy("month").parquet(f"{log(number)}/epoch={_version(at)}")
+
+        def logged(number: int) -> DataFrame:
+            return spark.read.schema(f"{batch_schema}, epoch long").parquet(log(number))
+
+        batch_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema)
+        number, place = divmod(epoch, BATCHES_PER_LOG)
+        if number and not place:
+            append(_newest_orders(logged(number - 1)), number, epoch - 1)
+        append(batch, number, epoch)
+        # The months are read back, so the batch itself is computed once.
+        touched = [r["month"] for r in logged(number).where((F.col("epoch") == epoch) & F.col("month").isNotNull())
+                   .select("month").distinct().collect()]
+        previous = read_version(spark, f"{home}/result", _version(epoch - 1)) if epoch else None
         if touched:
-            rows = spark.read.parquet(log).where(F.col("month").isin(touched))
-            newest = (rows.groupBy("order_id")
-                      .agg(F.max_by(F.struct("month", "customer_id", "delivered", "gmv", "items"), "epoch").alias("o"))
-                      .select("o.*"))
+            newest = _newest_orders(logged(number).where(F.col("month").isin(touched)))
             fresh = (newest.where((F.col("delivered") == 1) & (F.col("items") > 0))
                      .groupBy("month").agg(F.count(F.lit(1)).alias("order_cnt"),
                                            F.count_distinct("customer_id").alias("customer_cnt"),

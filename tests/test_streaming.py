@@ -4,6 +4,7 @@ arrive before their orders, and after restarts from the checkpoint."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from emporium.plans import basics, delivery, sales
 from emporium.streaming import reports as streams
@@ -43,3 +44,32 @@ def test_streams_track_batch_results(spark, data_root, scratch):
     again = streams.monthly_gmv_stream(spark, landing, f"{scratch}/monthly_gmv_stream").collect()
     ok, why = same_rows(again, sales.monthly_gmv(spark, src).collect())
     assert ok, why
+
+
+def test_stream_resumes_inside_a_batch(spark, data_root, scratch, monkeypatch):
+    """A new order log starts every second batch, and one batch fails after its orders were logged."""
+    src = f"{data_root}/sf0.001"
+    n_orders = pq.ParquetFile(f"{src}/order_headers.parquet").metadata.num_rows
+    _arrive(src, f"{scratch}/in", "order_items", 0, 10 ** 9, 0)
+    for k in range(5):
+        _arrive(src, f"{scratch}/in", "order_headers", n_orders * k // 5, n_orders * (k + 1) // 5, k)
+    monkeypatch.setattr(streams, "BATCHES_PER_LOG", 2)
+    write = streams.write_version
+
+    def stopped(df, folder, version):
+        if int(version) == 3:
+            raise RuntimeError("stopped")
+        return write(df, folder, version)
+
+    monkeypatch.setattr(streams, "write_version", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        streams.monthly_gmv_stream(spark, f"{scratch}/in", f"{scratch}/home", max_files_per_trigger=1)
+    monkeypatch.setattr(streams, "write_version", write)
+    got = streams.monthly_gmv_stream(spark, f"{scratch}/in", f"{scratch}/home", max_files_per_trigger=1).collect()
+    ok, why = same_rows(got, sales.monthly_gmv(spark, src).collect())
+    assert ok, why
+
+
+def test_streams_lie_where_later_sessions_look(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert streams.stream_home(spark, "x", "/in", None).startswith(f"{shared}/streams/x-")
