@@ -79,7 +79,9 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints at most ``max_bits`` bits apart."""
     masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 8 - max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    entries = prints.distinct().select("fingerprint", F.posexplode(F.array(*(
+    # A row becomes one entry for each mask, so the small input is dealt to all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = prints.distinct().repartition(tasks).select("fingerprint", F.posexplode(F.array(*(
         F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed))).alias("positions", "shared_bytes"))
     lists = (entries.groupBy("positions", "shared_bytes").agg(F.collect_list("fingerprint").alias("prints"))
              .where(F.size("prints") > 1).select("prints"))
