@@ -1,8 +1,10 @@
 """Conversations from messages that quote what they answer.
 
-Quoted lines start with one ``>`` for each level.  Each is normalised, hashed and joined to the
-first message that wrote the same line itself; the message found for the outermost quote is the one
-answered.  Following the answers up gives the conversation and the place in it.
+Quoted lines start with one ``>`` for each level.  The passage of a level is looked up among what
+other messages wrote themselves, as a whole and line by line, alone and together with the passages
+quoted below it.  So a short passage counts too: what it answers tells it from others like it.  The
+message found for the outermost quote is the one answered.  Following the answers up gives the
+conversation and the place in it.
 """
 
 from __future__ import annotations
@@ -10,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.text import saved
+from emporium.llm.text import bind, saved
 
-#: Shorter lines, such as greetings, link nothing.
-LEAST_CHARS = 20
+#: A shorter line, such as a greeting, is weak proof unless the passages below it match as well.
+TELLING_CHARS = 20
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
 
 
@@ -22,10 +24,45 @@ def quote_level(line: Column) -> Column:
     return F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
 
 
-def line_key(line: Column) -> Column:
-    """A hash of the line without marks, case and repeated spaces; null where it is too short."""
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
-    return F.when(F.length(plain) >= LEAST_CHARS, F.struct(F.xxhash64(plain), F.xxhash64(F.lit(1), plain)))
+def _hashes(*parts: Column) -> Column:
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
+def passages(text: Column) -> Column:
+    """The passages of a text by quote level, each with the hashes of its lines.
+
+    Lines are compared without marks, case and repeated spaces; empty ones are left out.
+    """
+    def parsed(line: Column) -> Column:
+        plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
+        return F.struct(quote_level(line).alias("level"), F.length(plain).alias("chars"), _hashes(plain).alias("hashes"))
+
+    def by_level(lines: Column) -> Column:
+        return F.transform(F.array_sort(F.array_distinct(lines["level"])), lambda level: F.struct(
+            level.alias("level"), F.filter(lines, lambda x: x["level"] == level).alias("lines")))
+
+    return bind(F.filter(F.transform(F.split(text, "\n", -1), parsed), lambda x: x["chars"] > 0), by_level)
+
+
+def passage_keys(messages: DataFrame) -> DataFrame:
+    """Rows ``(id, level, key, whole, chained, telling, n_lines)`` for messages ``(id, passages)``.
+
+    A key stands for a passage (``whole``) or a line of it, alone or with the passages below it
+    (``chained``).  An answer may quote fewer levels than the message it answers, so level 0, what
+    the message wrote itself, has a key for each number of passages below.
+    """
+    below = F.transform(F.slice("passages", F.col("at") + 2, F.size("passages")), lambda p: F.xxhash64(p["lines"]["hashes"]))
+    lines = F.array_distinct("passage.lines")
+    parts = F.when(F.size("passage.lines") > 1, F.concat(F.array("passage.lines"), F.transform(lines, lambda x: F.array(x)))).otherwise(
+        F.array("passage.lines"))
+    depths = F.when(F.col("passage.level") == 0, F.sequence(F.lit(0), F.size("below"))).otherwise(
+        F.array_distinct(F.array(F.lit(0), F.size("below"))))
+    return (messages.select("id", "passages", F.posexplode("passages").alias("at", "passage"))
+            .select("id", "passage", below.alias("below"), F.explode(parts).alias("part"))
+            .select("id", "passage", "below", "part", F.explode(depths).alias("depth"))
+            .select("id", "passage.level", _hashes(F.size("part"), F.col("part")["hashes"], F.slice("below", 1, F.col("depth"))).alias("key"),
+                    (F.size("part") == F.size("passage.lines")).alias("whole"), (F.col("depth") > 0).alias("chained"),
+                    F.exists("part", lambda x: x["chars"] >= TELLING_CHARS).alias("telling"), F.size(lines).alias("n_lines")))
 
 
 def own_text(text: Column) -> Column:
@@ -37,16 +74,18 @@ def answered(messages: DataFrame) -> DataFrame:
     """Rows ``(id, parent, distance)`` for messages ``(id, text)`` that quote an earlier one.
 
     ``distance`` is the quote level of the match: above 1 the messages between are missing.  The
-    lowest level counts, on it the message with most quoted lines, then the earliest.
+    lowest level with a telling or chained match counts, else the lowest whose passage is found
+    with all its lines; on it the closest match, then the message with most quoted lines, then the earliest.
     """
-    lines = (messages.select("id", F.explode(F.split("text", "\n", -1)).alias("line"))
-             .select("id", quote_level(F.col("line")).alias("level"), line_key(F.col("line")).alias("key"))
-             .where("key IS NOT NULL"))
-    first = lines.where("level = 0").groupBy("key").agg(F.min("id").alias("parent"))
-    votes = (lines.where("level > 0").join(first, "key").where("parent < id")
-             .groupBy("id", "level", "parent").count())
-    best = F.min(F.struct("level", -F.col("count"), "parent"))
-    return votes.groupBy("id").agg(best.alias("best")).select(
+    keys = passage_keys(messages.where("id IS NOT NULL").select("id", passages(F.col("text")).alias("passages")))
+    first = keys.where("level = 0").groupBy("key").agg(F.min("id").alias("parent"))
+    found = keys.where("level > 0").join(first, "key").where("parent < id")
+    votes = found.groupBy("id", "level", "parent").agg(
+        F.max(F.col("chained") | F.col("telling")).alias("sure"),
+        F.max(F.col("chained").cast("int") * 2 + F.col("whole").cast("int")).alias("closeness"),
+        F.max("whole").alias("whole"), F.count_if(~F.col("whole") & ~F.col("chained")).alias("count"), F.max("n_lines").alias("n_lines"))
+    best = F.min(F.struct(~F.col("sure"), "level", -F.col("closeness"), -F.col("count"), "parent"))
+    return votes.where("sure OR whole OR count = n_lines").groupBy("id").agg(best.alias("best")).select(
         "id", F.col("best.parent").alias("parent"), F.col("best.level").alias("distance"))
 
 
