@@ -9,7 +9,7 @@ conversation and the place in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.text import bind, saved
@@ -45,7 +45,7 @@ def passages(text: Column) -> Column:
 
 
 def passage_keys(messages: DataFrame) -> DataFrame:
-    """Rows ``(id, level, key, whole, chained, telling, n_lines)`` for messages ``(id, passages)``.
+    """Rows ``(id, stretch, level, key, whole, chained, telling, n_lines)`` for messages ``(id, stretch, passages)``.
 
     A key stands for a passage (``whole``) or a line of it, alone or with the passages below it
     (``chained``).  An answer may quote fewer levels than the message it answers, so level 0, what
@@ -57,10 +57,11 @@ def passage_keys(messages: DataFrame) -> DataFrame:
         F.array("passage.lines"))
     depths = F.when(F.col("passage.level") == 0, F.sequence(F.lit(0), F.size("below"))).otherwise(
         F.array_distinct(F.array(F.lit(0), F.size("below"))))
-    return (messages.select("id", "passages", F.posexplode("passages").alias("at", "passage"))
-            .select("id", "passage", below.alias("below"), F.explode(parts).alias("part"))
-            .select("id", "passage", "below", "part", F.explode(depths).alias("depth"))
-            .select("id", "passage.level", _hashes(F.size("part"), F.col("part")["hashes"], F.slice("below", 1, F.col("depth"))).alias("key"),
+    return (messages.select("id", "stretch", "passages", F.posexplode("passages").alias("at", "passage"))
+            .select("id", "stretch", "passage", below.alias("below"), F.explode(parts).alias("part"))
+            .select("id", "stretch", "passage", "below", "part", F.explode(depths).alias("depth"))
+            .select("id", "stretch", "passage.level",
+                    _hashes(F.size("part"), F.col("part")["hashes"], F.slice("below", 1, F.col("depth"))).alias("key"),
                     (F.size("part") == F.size("passage.lines")).alias("whole"), (F.col("depth") > 0).alias("chained"),
                     F.exists("part", lambda x: x["chars"] >= TELLING_CHARS).alias("telling"), F.size(lines).alias("n_lines")))
 
@@ -70,23 +71,42 @@ def own_text(text: Column) -> Column:
     return F.trim(F.array_join(F.filter(F.split(text, "\n", -1), lambda x: quote_level(x) == 0), "\n"))
 
 
+def with_latest_author(keys: DataFrame) -> DataFrame:
+    """The quoted rows of ``keys`` with ``parent``, the last message before them that wrote the key.
+
+    ``stretch`` rises with the id.  A key is followed within each stretch, and what earlier
+    stretches know of it comes as one row, so a key that very many messages share fills no task.
+    """
+    inside = Window.partitionBy("key", "stretch").orderBy("id", F.col("level") == 0).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    author = F.when(F.col("level") == 0, F.col("id"))
+    earlier = (keys.groupBy("key", "stretch").agg(F.max(author).alias("last"))
+               .select("key", "stretch", F.max("last").over(before).alias("earlier")))
+    return (keys.withColumn("parent", F.max(author).over(inside)).where("level > 0").join(earlier, ["key", "stretch"])
+            .withColumn("parent", F.coalesce("parent", "earlier")).where("parent IS NOT NULL"))
+
+
 def answered(messages: DataFrame) -> DataFrame:
     """Rows ``(id, parent, distance)`` for messages ``(id, text)`` that quote an earlier one.
 
     ``distance`` is the quote level of the match: above 1 the messages between are missing.  The
     lowest level with a telling or chained match counts, else the lowest whose passage is found
-    with all its lines; on it the closest match, then the message with most quoted lines, then the earliest.
+    with all its lines; on it the closest match, then the message with most quoted lines, then the latest.
+    Of messages that wrote the same, the last one before the answer is meant.
     """
-    keys = passage_keys(messages.where("id IS NOT NULL").select("id", passages(F.col("text")).alias("passages")))
-    first = keys.where("level = 0").groupBy("key").agg(F.min("id").alias("parent"))
-    found = keys.where("level > 0").join(first, "key").where("parent < id")
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (messages.where("id IS NOT NULL").select("id", passages(F.col("text")).alias("passages"))
+             .repartitionByRange(tasks, "id").withColumn("stretch", F.spark_partition_id()))
+    found = with_latest_author(saved(passage_keys(dealt)))
     votes = found.groupBy("id", "level", "parent").agg(
         F.max(F.col("chained") | F.col("telling")).alias("sure"),
         F.max(F.col("chained").cast("int") * 2 + F.col("whole").cast("int")).alias("closeness"),
-        F.max("whole").alias("whole"), F.count_if(~F.col("whole") & ~F.col("chained")).alias("count"), F.max("n_lines").alias("n_lines"))
-    best = F.min(F.struct(~F.col("sure"), "level", -F.col("closeness"), -F.col("count"), "parent"))
+        F.max("whole").alias("whole"), F.count_if(~F.col("whole") & ~F.col("chained")).alias("count"),
+        F.max("n_lines").alias("n_lines"))
+    best = F.max(F.struct("sure", (-F.col("level")).alias("up"), "closeness", "count", "parent"))
     return votes.where("sure OR whole OR count = n_lines").groupBy("id").agg(best.alias("best")).select(
-        "id", F.col("best.parent").alias("parent"), F.col("best.level").alias("distance"))
+        "id", F.col("best.parent").alias("parent"), (-F.col("best.up")).alias("distance"))
 
 
 def roots(parents: DataFrame) -> DataFrame:
