@@ -119,10 +119,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             **options) -> DataFrame:
-    """The documents that have the smallest id of their component; rows that repeat an id stay once."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates([id_col])
+    """One document of each component: that of the smallest id, then text hash; null ids come last.
+
+    Documents without id, or of different texts under one id, are judged by their texts like all others.
+    """
+    text = F.col(text_col)
+    keyed = docs.withColumn("row_key", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                                                F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
+    found = near_duplicates(keyed, "row_key", text_col, **options)
+    kept = found.where("row_key = component_id").select("row_key").distinct()
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
