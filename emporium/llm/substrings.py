@@ -4,7 +4,7 @@ Every window of ``window`` consecutive words gets a Rabin-Karp hash.  A window i
 document if the same window also starts in a document with a smaller id, and removed windows that
 touch or overlap merge into maximal intervals.
 
-Documents are dealt into groups by ranges of their ids.  A group sends each of its distinct hashes
+Documents are dealt into groups of like size by ranges of their ids.  A group sends each of its distinct hashes
 once, whatever the number of its documents that hold it, to the bucket that the hash falls into;
 the bucket answers with one bit a hash: whether a group of smaller ids has it.  Within the group
 the order of documents is known.  Hashes have 64 bits, so among n distinct windows about
@@ -14,15 +14,16 @@ n * n / 2**65 pairs are taken for equal by chance.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: UTF-8 bytes of text in a group of documents, on average; sets the memory that a task takes.
+#: UTF-8 bytes of text in a group of documents, at most about; sets the memory that a task takes.
 GROUP_BYTES = 16_000_000
 BASE = np.uint64(0x9E3779B97F4A7C13)
 _LAST = np.iinfo(np.int64).max
@@ -94,18 +95,41 @@ def removal_spans(removed: np.ndarray, window: int) -> np.ndarray:
     return np.stack([starts[new], starts[last] + window], axis=1)
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, group_bytes: int) -> tuple[DataFrame, int]:
-    """Rows ``(part, id, text)`` with ``part`` rising with the id, and the number of parts."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, group_bytes: int) -> tuple[DataFrame, np.ndarray]:
+    """Rows ``(part, id, text)`` and the rank of each part, which rises with the id.
+
+    Each document weighs its bytes, in units of a quarter of the mean and rounded up, and ranges of
+    ids are cut at equal weights.  An id that fills several ranges, as a null id may, is dealt by
+    text over parts of one rank.
+    """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"), F.col(text_col).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = math.ceil(size / group_bytes)
-    if parts < 2:
-        return rows.select(F.lit(0).alias("part"), "id", "text"), 1
-    cuts = rows.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))).first()[0]
-    splits = [-math.inf, *sorted({float(x) for x in cuts}), math.inf]
+    octets = F.coalesce(F.octet_length("text"), F.lit(0))
+    size, count = rows.agg(F.sum(octets), F.count("*")).first()
+    if (size or 0) <= group_bytes:
+        return rows.select(F.lit(0).alias("part"), "id", "text"), np.zeros(1, np.int64)
+    unit = max(1, min(size // (4 * count), group_bytes))
+    weighed = rows.select("id", (F.floor(octets / unit) + 1).cast("int").alias("weight"))
+    parts = math.ceil(weighed.agg(F.sum("weight")).first()[0] * unit / group_bytes)
+    cuts = weighed.select(F.explode(F.array_repeat("id", F.col("weight"))).alias("id")).agg(
+        F.percentile_approx("id", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))).first()[0]
+    # A range has one part, or for an id that was cut at repeatedly: smaller ids, its own parts, larger ids.
+    times = Counter(cuts)
+    heavy = [(0, 0), *((x, n + 1 if n > 1 else 0) for x, n in sorted(times.items()))]
+    ranks, first = [], []
+    for _, own in heavy:
+        first.append(len(ranks))
+        ranks += [len(ranks), *[len(ranks) + 1] * own, *[len(ranks) + 1 + own] * (own > 0)]
+    splits = [-math.inf, *(float(x) for x in sorted(times)), math.inf]
     dealt = Bucketizer(splits=splits, inputCol="at", outputCol="dealt").transform(
         rows.withColumn("at", F.col("id").cast("double")))
-    return dealt.select(F.col("dealt").cast("int").alias("part"), "id", "text"), len(splits) - 1
+
+    def of_range(values: list[int]) -> Column:
+        return F.element_at(F.lit(np.array(values, np.int64)), F.col("dealt").cast("int") + 1)
+
+    value, own = of_range([x for x, _ in heavy]), of_range([n for _, n in heavy])
+    within = (F.when((own == 0) | (F.col("id") < value), 0).when(F.col("id") > value, own + 1)
+              .otherwise(F.pmod(F.xxhash64("text"), own) + 1))
+    return dealt.select((of_range(first) + within).cast("int").alias("part"), "id", "text"), np.array(ranks)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13,
@@ -118,7 +142,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty texts have no words, and texts shorter than a window stay whole.  Other columns are
     ignored.
     """
-    rows, parts = _grouped(docs, id_col, text_col, group_bytes)
+    rows, ranks = _grouped(docs, id_col, text_col, group_bytes)
+    parts = len(ranks)
 
     def send(table: pa.Table) -> pa.Table:
         group = _Group(table, window)
@@ -131,7 +156,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
         sent = [_hashes(x.as_py()) for x in table["hashes"]]
-        sender = np.repeat(np.arange(len(sent), dtype=np.int32), [len(x) for x in sent])
+        sender = np.repeat(ranks[table["part"].to_numpy()], [len(x) for x in sent])
         _, first, place = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
         earlier = np.split(sender > sender[first][place], np.cumsum([len(x) for x in sent])[:-1])
         return pa.table({"part": table["part"], "bucket": table["bucket"],
