@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.llm import (credentials, decontaminate, language, mixing, quality_rules, sharding, simhash, substrings,
-                          toxicity)
+from emporium.llm import (collocations, credentials, decontaminate, language, lines, mixing, quality_rules, sharding,
+                          simhash, substrings, toxicity, vector_codes)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources by weight takes of each document."""
     return mixing.mix_report(table(spark, folder, "documents"))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document stand in many others."""
+    return lines.line_report(table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for each embedding, with its error."""
+    return vector_codes.code_report(table(spark, folder, "embeddings"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that are typical of each language."""
+    return collocations.phrase_report(table(spark, folder, "documents"))

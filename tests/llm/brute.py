@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -98,3 +99,65 @@ def secrets(text: str | None) -> tuple:
     every = sorted((a, kind, b) for kind, spans in enumerate(found) for a, b in spans)
     names = "assign", "access", "hex"
     return (*map(len, found), sha(",".join(f"{names[k]}:{a}:{b}" for a, k, b in every)))
+
+
+def common_lines(docs: dict, least: int) -> dict:
+    """Per document: lines, dropped lines and a digest of the lines that fewer than ``least`` documents have."""
+    split = {i: (t or "").split("\n") for i, t in docs.items()}
+    keys = {i: [lower(x.strip("\t\n\x0b\x0c\r ")) for x in lines] for i, lines in split.items()}
+    count = Counter(k for found in keys.values() for k in set(found) if k)
+    kept = {i: [x for x, k in zip(lines, keys[i]) if count[k] < least] for i, lines in split.items()}
+    return {i: (len(lines), len(lines) - len(kept[i]), sha("\n".join(kept[i]))) for i, lines in split.items()}
+
+
+def vector_codes(rows: list[tuple], parts: int = 4, entries: int = 256, rounds: int = 4) -> tuple[dict, list]:
+    """Codes, errors and final codebooks for ``(id, vector, label)`` rows, in plain whole numbers."""
+    good = sorted((i, [math.floor(1024 * x) for x in v], label) for i, v, label in rows
+                  if v is not None and all(x is not None and math.isfinite(x) for x in v))
+    width = len(good[0][1]) // parts
+    cut = [[v[p * width:(p + 1) * width] for _, v, _ in good] for p in range(parts)]
+    books = [part[:entries] for part in cut]
+
+    def nearest(point: list, book: list) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(point, e)), k) for k, e in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            held = [[] for _ in book]
+            for point in cut[p]:
+                held[nearest(point, book)[1]].append(point)
+            books[p] = [[sum(x) // len(points) for x in zip(*points)] if points else e for points, e in zip(held, book)]
+    found = {}
+    for at, (i, _, label) in enumerate(good):
+        near = [nearest(cut[p][at], books[p]) for p in range(parts)]
+        found[i] = ("".join(f"{k:02x}" for _, k in near), sum(d for d, _ in near), label)
+    labels = Counter()
+    for _, error, label in found.values():
+        labels[label] += error
+    return {i: (code, error, labels[label]) for i, (code, error, label) in found.items()}, books
+
+
+def collocations(docs: list[tuple], least: int = 10, most: int = 2000) -> list[tuple]:
+    """The ranked phrases of two and three words for ``(text, lang)`` rows."""
+    count, words_of = Counter(), Counter()
+    for text, lang in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            words_of[lang or "und"] += len(words)
+            count.update((lang or "und", *words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    found = {}
+    for (lang, *w), a in count.items():
+        if len(w) > 1 and a >= least:
+            cuts = [(10**6 * a * a // (count[lang, *w[:k]] * count[lang, *w[k:]]), k) for k in range(1, len(w))]
+            score, k = min(cuts)
+            found[lang, *w] = (score, a, count[lang, *w[:k]], count[lang, *w[k:]])
+    for (lang, *w), (_, a, *_) in list(found.items()):
+        if len(w) == 3:
+            for inner in ((lang, *w[:2]), (lang, *w[1:])):
+                if inner in found and 100 * a >= 50 * found[inner][1]:
+                    del found[inner]
+    out = []
+    for lang in words_of:
+        ranked = sorted((-s, -a, " ".join(w).encode(), left, r) for (x, *w), (s, a, left, r) in found.items() if x == lang)
+        out += [(lang, i, p.decode(), -a, left, r, words_of[lang], -s) for i, (s, a, p, left, r) in enumerate(ranked[:most], 1)]
+    return out
