@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from emporium.llm.text import saved
 
-#: UTF-8 bytes of text whose sequences a task counts together, and that a partition of the hashes stands for.
-CHUNK_BYTES = 16_000_000
+#: UTF-8 bytes of text whose sequences a task counts together, and that a slot of the hashes stands for.
+CHUNK_BYTES = 8_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _PIECE_ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]")
@@ -78,32 +78,39 @@ class Chunk:
         return found, counts, spelled
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Whole numbers byte by byte, so that their leading zeros compress."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def _packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers, compressed; byte by byte, so that leading zeros lie together."""
+    planes = (np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes() for x in arrays)
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _unpacked(data: bytes, *kinds: tuple[type, int]) -> list[np.ndarray]:
+    """The arrays of ``data``, given the type and length of each."""
+    sizes = [np.dtype(kind).itemsize for kind, _ in kinds]
+    ends = np.cumsum([0, *(size * n for size, (_, n) in zip(sizes, kinds))]).tolist()
+    planes = np.frombuffer(pa.decompress(data, ends[-1], codec="zstd"), np.uint8)
+    return [np.ascontiguousarray(planes[a:b].reshape(size, -1).T).view(kind).ravel()
+            for a, b, size, (kind, _) in zip(ends, ends[1:], sizes, kinds)]
 
 
-_MESSAGE = pa.schema([("slot", pa.int64()), ("chunk", pa.int64()), ("lang", pa.string()), ("hashes", pa.binary()),
-                      ("counts", pa.binary()), ("spelled", pa.binary()), ("words", pa.binary()), ("n", pa.int64())])
+_MESSAGE = pa.schema([("slot", pa.int64()), ("chunk", pa.int64()), ("lang", pa.string()), ("n", pa.int64()),
+                      ("counts", pa.binary()), ("spelled", pa.binary()), ("words", pa.binary())])
 
 
 def _messages(chunk: Chunk, lang: str, longest: int, slots: int) -> Iterator[tuple]:
-    """What a chunk sends: its counts to the slots of their hashes, and its word list to a slot of its own."""
+    """What a chunk sends: its counts to the slots of their hashes, and its word list to a slot of its own.
+
+    Slots that none of its sequences belongs to get nothing, so there are never more messages than
+    different sequences in the chunk.
+    """
     hashes, counts, spelled = chunk.sequences(longest, xxhash.xxh32_intdigest(lang.encode()))
     words = b" ".join(chunk.words)
     name = xxhash.xxh3_64_intdigest(words + lang.encode() + counts.tobytes()) >> 1
-    slot = (hashes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)
-    ends = np.searchsorted(slot, np.arange(slots + 1, dtype=np.uint64))
-    for i in np.flatnonzero(np.diff(ends)):
-        a, b = ends[i], ends[i + 1]
-        yield (int(i), name, lang, _planes(np.diff(hashes[a:b], prepend=np.uint64(0))), _planes(counts[a:b].astype(np.int32)),
-               _planes(spelled[a:b].ravel()), None, None)
-    yield -1 - name, name, lang, None, None, None, words, np.count_nonzero(chunk.numbers)
+    slot, starts = np.unique((hashes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32), return_index=True)
+    for i, a, b in zip(slot.tolist(), starts, [*starts[1:], len(hashes)]):
+        steps = np.diff(hashes[a:b], prepend=np.uint64(0))
+        yield (i, name, lang, int(b - a), _packed(steps, counts[a:b].astype(np.int32)), _packed(spelled[a:b].ravel()), None)
+    yield -1 - name, name, lang, np.count_nonzero(chunk.numbers), None, None, words
 
 
 class Summary:
@@ -150,21 +157,26 @@ def _counted(messages: pa.Table, longest: int, least: int) -> pa.Table:
     if messages["slot"][0].as_py() < 0:
         lists = messages.select(["chunk", "lang", "n", "words"])
         return pa.table([*lists.columns[:3], pa.nulls(len(lists), pa.list_(pa.int32())), lists["words"]], schema=schema)
-    # Starting with another chunk in every slot deals the sequences over the chunks.
-    rows = sorted(messages.to_pylist(), key=lambda m: xxhash.xxh32_intdigest(b"%d %d" % (m["slot"], m["chunk"])))
-    sent = [(np.cumsum(_from_planes(m["hashes"], np.uint64), dtype=np.uint64), _from_planes(m["counts"], np.int32)) for m in rows]
+    # Another order of the chunks in every slot deals the sequences over the chunks.
+    names = messages["chunk"].to_pylist()
+    order = sorted(range(len(names)), key=lambda i: xxhash.xxh32_intdigest(b"%d %d" % (messages["slot"][0].as_py(), names[i])))
+    sent = []
+    for i in order:
+        n = messages["n"][i].as_py()
+        steps, counts = _unpacked(messages["counts"][i].as_py(), (np.uint64, n), (np.int32, n))
+        sent.append((np.cumsum(steps, dtype=np.uint64), counts))
     keys, counts = frequent(sent, least)
     left, out = np.ones(len(keys), bool), []
-    for message, (hashes, _) in zip(rows, sent):
-        at = np.searchsorted(hashes, keys)
-        has = left & (np.append(hashes, np.uint64(0))[at] == keys) & (at < len(hashes))
+    for i, (hashes, _) in zip(order, sent):
+        at = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
+        has = left & (hashes[at] == keys)
         left &= ~has
         if has.any():
-            spelled = _from_planes(message["spelled"], np.int32).reshape(-1, longest)[at[has]]
-            listed = pa.FixedSizeListArray.from_arrays(spelled.ravel(), longest).cast(pa.list_(pa.int32()))
-            n = len(spelled)
-            out.append(pa.table([pa.array([message["chunk"]] * n, pa.int64()), pa.array([message["lang"]] * n, pa.string()),
-                                 pa.array(counts[has]), listed, pa.nulls(n, pa.binary())], schema=schema))
+            spelled, = _unpacked(messages["spelled"][i].as_py(), (np.int32, len(hashes) * longest))
+            listed = pa.FixedSizeListArray.from_arrays(spelled.reshape(-1, longest)[at[has]].ravel(), longest)
+            n = int(has.sum())
+            out.append(pa.table([pa.array([names[i]] * n, pa.int64()), pa.array([messages["lang"][i].as_py()] * n, pa.string()),
+                                 pa.array(counts[has]), listed.cast(pa.list_(pa.int32())), pa.nulls(n, pa.binary())], schema=schema))
     return pa.concat_tables(out) if out else schema.empty_table()
 
 
@@ -206,8 +218,7 @@ def frequent_sequences(docs: DataFrame, text_col: str = "text", lang_col: str =
             if chunks[lang].words:
                 yield sent(lang)
 
-    messages = docs.mapInArrow(count, "slot long, chunk long, lang string, hashes binary, counts binary, "
-                                      "spelled binary, words binary, n long")
+    messages = docs.mapInArrow(count, "slot long, chunk long, lang string, n long, counts binary, spelled binary, words binary")
     found = saved(messages.groupBy("slot").applyInArrow(
         lambda table: _counted(table, longest, least), "chunk long, lang string, count long, spelled array<int>, words binary"))
     lists, sequences = found.where("words IS NOT NULL"), found.where("words IS NULL")
