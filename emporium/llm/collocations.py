@@ -24,6 +24,8 @@ from emporium.llm.text import saved
 
 #: UTF-8 bytes of text whose sequences a task counts together, and that a slot of the hashes stands for.
 CHUNK_BYTES = 8_000_000
+#: Parts in which the phrases of a language are ranked before all of it is.
+SPREAD = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _PIECE_ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]")
@@ -276,6 +278,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 def phrase_report(docs: DataFrame, most: int = 2000) -> DataFrame:
     """The ``most`` phrases of each language with the highest scores."""
-    order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    ranked = collocations(docs).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    found = collocations(docs).withColumn("deal", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)))
+    best = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+    # The best of each part first: a language with most phrases then leaves few for its last task.
+    for keys in (["lang", "deal"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*best)).cast("long")
+        found = found.withColumn("rank", rank).where(F.col("rank") <= most)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.llm.text import saved
+from emporium.llm.text import saved, unboxed
 
 #: Words of test items held by one automaton; more items take further passes over the documents.
 BLOCK_WORDS = 200_000
@@ -215,17 +215,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_c
 
 def remove_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` with the leaked spans cut out of the text; all other text stays as it is."""
-    found = find_leaks(docs, items, text_col, **options)
+    rest = F.struct(*([c for c in docs.columns if c != text_col] or [F.lit(0)]))
+    found = find_leaks(docs.select(rest.alias("row"), F.col(text_col).alias("text")), items, "text", **options)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [without_words(text.as_py(), spans.as_py()) if len(spans) else text.as_py() for text, spans in
-                     zip(batch.column(text_col).cast(pa.binary()), batch.column("leak_spans"))]
+                     zip(batch.column("text").cast(pa.binary()), batch.column("leak_spans"))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.binary()).cast(f.type) if f.name == text_col else batch.column(f.name)
+                [pa.array(texts, pa.binary()).cast(f.type) if f.name == "text" else batch.column(f.name)
                  for f in batch.schema], schema=batch.schema)
 
-    return found.mapInArrow(cut, found.schema).select(*docs.columns)
+    return unboxed(found.mapInArrow(cut, found.schema), docs.columns, **{text_col: F.col("text")})
 
 
 def leak_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -170,16 +170,17 @@ def with_language(docs: DataFrame, net: ByteNet, text_col: str = "text", keep_te
     Texts without a letter, or null, are ``und`` with score 0.  Columns of these names are
     replaced; the text is left out unless ``keep_text``.
     """
-    docs = docs.drop("language", "language_score").withColumn(
-        "has_letter", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
-    others = docs.drop("has_letter", *([] if keep_text else [text_col]))
+    docs = docs.drop("language", "language_score")
+    others = docs.drop(*([] if keep_text else [text_col]))
+    has_letter = max(docs.columns, key=len) + "_"  # A longer name than any column has.
+    docs = docs.withColumn(has_letter, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
     schema = others.withColumns({"language": F.lit(""), "language_score": F.lit(0.0)}).schema
     names = others.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = Predictor(net)
         for batch in batches:
-            there = batch.column("has_letter").to_pylist()
+            there = batch.column(has_letter).to_pylist()
             texts = [t.as_py() if x else b"" for t, x in zip(batch.column(text_col).cast(pa.binary()), there)]
             found = predictor.texts(texts) if net.languages else np.zeros((len(texts), 1))
             best = found.argmax(axis=1)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.text import saved
+from emporium.llm.text import boxed, saved, unboxed
 
 BINS = 1 << 16
 #: Tasks over which a join by source spreads each source.
@@ -119,12 +119,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     null, have size 0; a null source is a source of its own.  Rows alike in id and text enter
     together.  The same input gives the same mix.
     """
-    names = {c: f"doc_{c}" for c in docs.columns}
-    sized = with_sizes(docs.withColumnsRenamed(names), names[id_col], names[text_col], names[source_col], seed)
+    rows = boxed(docs, id=F.col(id_col), text=F.col(text_col), source=F.col(source_col))
+    sized = with_sizes(rows, "id", "text", "source", seed).drop("id", "text")
     plan = plan_mix(saved(sized.select("source", "size", "draw")), **shares)
     taken = with_copies(sized, plan).where("copies > 0")
-    return (taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*(F.col(new).alias(old) for old, new in names.items())))
+    return unboxed(taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.text import saved
+from emporium.llm.text import boxed, saved, unboxed
 
 #: Partial partitions that one task combines.
 BLOCK_NODES = 8_000
@@ -93,8 +93,8 @@ def assign_shards(docs: DataFrame, size: Column, same: list[Column], id_col: str
     Repeated rows count as often as they stand.  Columns named shard or slot are replaced.
     """
     keys = [f"same_{i}" for i in range(len(same))]
-    rows = docs.drop("shard", "slot").withColumns({**dict(zip(keys, same)), "size_": size})
-    groups = saved(rows.groupBy(*keys).agg(F.sum("size_").alias("size")))
+    rows = boxed(docs, id=F.col(id_col), size=size, **dict(zip(keys, same)))
+    groups = saved(rows.groupBy(*keys).agg(F.sum("size").alias("size")))
     share = (groups.agg(F.sum("size")).first()[0] or 0) / shards
     # At most as many groups as there are shards are larger than a share.
     large = F.broadcast(groups.where(F.col("size") > share).select(
@@ -103,9 +103,9 @@ def assign_shards(docs: DataFrame, size: Column, same: list[Column], id_col: str
     for k in keys:
         alike = alike & F.col(k).eqNullSafe(F.col(f"large_{k}"))
     rows = rows.join(large, alike, "left").withColumn(
-        "piece", F.coalesce(F.pmod(F.xxhash64(id_col), F.col("parts")), F.lit(0))).drop(*large.columns)
+        "piece", F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0))).drop(*large.columns)
     keys.append("piece")
-    units = saved(rows.groupBy(*keys).agg(F.sum("size_").alias("size"))
+    units = saved(rows.groupBy(*keys).agg(F.sum("size").alias("size"))
                   .withColumn("node", F.monotonically_increasing_id()))
     placed = saved(units.join(_placed(units, shards, block_nodes), "node").select(
         *(F.col(k).alias(f"unit_{k}") for k in keys), "shard"))
@@ -113,17 +113,18 @@ def assign_shards(docs: DataFrame, size: Column, same: list[Column], id_col: str
     for k in keys:
         alike = alike & F.col(k).eqNullSafe(F.col(f"unit_{k}"))
     found = rows.join(placed, alike).drop(*placed.columns[:-1])
-    return _numbered(found, id_col, shards).select(*(c for c in docs.columns if c not in ("shard", "slot")), "shard", "slot")
+    rest = [c for c in docs.columns if c not in ("shard", "slot")]
+    return unboxed(_numbered(found, shards), rest, shard=F.col("shard"), slot=F.col("slot"))
 
 
-def _numbered(rows: DataFrame, id_col: str, shards: int) -> DataFrame:
+def _numbered(rows: DataFrame, shards: int) -> DataFrame:
     """Number the rows of each shard from 0, a range of hashed ids at a time."""
     ranges = max(1, math.ceil(rows.count() / shards / SLOT_ROWS))
-    rows = rows.withColumn("range", F.pmod(F.xxhash64(id_col), F.lit(ranges)))
+    rows = rows.withColumn("range", F.pmod(F.xxhash64("id"), F.lit(ranges)))
     before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("shard", "range").count().select(
         "shard", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy(id_col))
+    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("id"))
     return (rows.withColumn("place", place).join(starts, ["shard", "range"])
             .withColumn("slot", F.col("start") + F.col("place") - 1).drop("range", "start", "place"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.llm.text import saved
+from emporium.llm.text import boxed, saved, unboxed
 
 HASH_SEED = 42
 _LOWER = bytes(range(256)).lower()
@@ -124,11 +124,12 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Documents without id, or of different texts under one id, are judged by their texts like all others.
     """
     text = F.col(text_col)
-    keyed = docs.withColumn("row_key", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
-                                                F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
-    found = near_duplicates(keyed, "row_key", text_col, **options)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    keyed = boxed(docs, row_key=key, text=text)
+    found = near_duplicates(keyed, "row_key", "text", **options)
     kept = found.where("row_key = component_id").select("row_key").distinct()
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return unboxed(keyed.drop("text").join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]), docs.columns)
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

@@ -28,6 +28,17 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def boxed(docs: DataFrame, **named: Column) -> DataFrame:
+    """All columns of ``docs`` as one, ``row``, beside the ``named`` ones, so that no names clash."""
+    return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in named.items()))
+
+
+def unboxed(rows: DataFrame, columns: list[str], **replaced: Column) -> DataFrame:
+    """The ``columns`` in ``row``, of which some are ``replaced``, and all that are not in it."""
+    new = [column.alias(name) for name, column in replaced.items() if name not in columns]
+    return rows.select(*(replaced.get(c, F.col("row").getField(c)).alias(c) for c in columns), *new)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no rerun."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.text import bind, saved
+from emporium.llm.text import bind, boxed, saved, unboxed
 
 #: A shorter line, such as a greeting, is weak proof unless the passages below it match as well.
 TELLING_CHARS = 20
@@ -132,8 +132,7 @@ def build_threads(messages: DataFrame, id_col: str = "message_id", text_col: str
     """
     parents = saved(answered(messages.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))))
     places = roots(parents).join(parents.select("id", "parent"), "id").toDF("place_id", "thread_id", "depth", "parent_id")
-    rest = messages.drop("parent_id", "thread_id", "depth")
-    return (rest.join(places, F.col(id_col) == F.col("place_id"), "left")
-            .withColumns({text_col: own_text(F.col(text_col)), "thread_id": F.coalesce("thread_id", id_col),
-                          "depth": F.coalesce("depth", F.lit(0))})
-            .select(*rest.columns, "parent_id", "thread_id", "depth"))
+    rest = [c for c in messages.columns if c not in ("parent_id", "thread_id", "depth")]
+    rows = boxed(messages, id=F.col(id_col), text=F.col(text_col)).join(places, F.col("id") == F.col("place_id"), "left")
+    return unboxed(rows, rest, **{text_col: own_text(F.col("text"))}, parent_id=F.col("parent_id"),
+                   thread_id=F.coalesce("thread_id", "id"), depth=F.coalesce("depth", F.lit(0)))

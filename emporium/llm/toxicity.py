@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.text import boxed, unboxed
+
 #: About as many labelled documents are sampled for training, from those of up to SAMPLE_BYTES.
 SAMPLE_DOCS = 6_000
 SAMPLE_BYTES = 40_000
@@ -162,6 +164,12 @@ def with_toxicity(docs: DataFrame, model: SentenceModel, text_col: str = "text",
     return docs.mapInArrow(score, schema)
 
 
+def without_toxic(docs: DataFrame, model: SentenceModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores less than ``least``, with the same columns."""
+    scored = with_toxicity(boxed(docs, text=F.col(text_col)), model, "text", least, keep_text=False)
+    return unboxed(scored.where(F.col("toxicity") < least).select("row"), docs.columns)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A fixed fold for each id."""
     return F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(folds)), F.lit(0))
