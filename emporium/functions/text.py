@@ -1,42 +1,26 @@
-"""Text keys that merge spelling variants of a place name."""
+"""Text keys that merge spelling variants."""
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _accent_folding_table() -> tuple[str, str]:
-    """Precomposed lower-case letters of every script and their base letters.
-
-    Built by rule: every code point whose canonical decomposition, with combining marks removed,
-    is a single different character.
-    """
-    fold = {}
-    for cp in range(0xC0, 0x30000):
-        ch = chr(cp).lower()
-        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-        if len(ch) == len(base) == 1 and base != ch:
-            fold[ch] = base
-    return "".join(fold), "".join(fold.values())
-
-
-_FOLD_SRC, _FOLD_DST = _accent_folding_table()
-
-
 def trim_space(col: Column) -> Column:
     """Remove surrounding white space of any kind."""
     return F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
 
 
-def place_key(col: Column) -> Column:
-    """Trimmed, lower-cased, accent-free form of a place name.
+def without_accents(col: Column) -> Column:
+    """The canonical decomposition (NFD) of a text without its combining marks; null stays null.
 
-    Equivalent to trimming, lower-casing, canonical decomposition and removal of combining marks,
-    done with JVM built-ins: precomposed letters are folded by ``translate`` and marks that arrive
-    already decomposed are removed by a regular expression.
+    The decomposition is done by the Unicode library that Spark's own collations use.
     """
-    folded = F.translate(F.lower(trim_space(col)), _FOLD_SRC, _FOLD_DST)
-    return F.regexp_replace(folded, r"\p{M}+", "")
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(col, F.lit("")),
+                               F.lit(False))
+    return F.when(col.isNotNull(), F.regexp_replace(decomposed, r"\p{M}+", ""))
+
+
+def place_key(col: Column) -> Column:
+    """Trimmed, lower-cased, accent-free form of a place name."""
+    return without_accents(F.lower(trim_space(col)))

@@ -112,3 +112,24 @@ def exact_quantiles(df: DataFrame, value: str, fractions: dict[str, float | str
         "n",
         *[(F.col(f"_{p}_lo") + F.col(f"_{p}_frac") * (F.col(f"_{p}_hi") - F.col(f"_{p}_lo"))).alias(p)
           for p in parts])
+
+
+def exact_quantiles_by(df: DataFrame, keys: list[str], value: str, fractions: dict[str, float | str | Decimal]) -> DataFrame:
+    """As :func:`exact_quantiles`, for each group of ``keys``: one row with the keys, ``n`` and the percentiles.
+
+    Groups without values have no row.  A group is ordered by its different values and their counts,
+    so one with very many rows does not fill a task.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(value))
+    ranked = counts.select(*keys, value, "_rows", F.sum("_rows").over(Window.partitionBy(*keys)).alias("_n"), upto.alias("_upto"))
+    aggs, places = [F.max("_n").alias("n")], {}
+    for label, fraction in fractions.items():
+        place = (F.col("_n") - 1) * F.lit(Decimal(str(fraction)))
+        low = F.floor(place)
+        for end, rank in (("lo", low + 1), ("hi", F.least(low + 2, F.col("_n")))):
+            held = (rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_rows"))
+            aggs.append(F.max(F.when(held, F.col(value))).alias(f"_{label}_{end}"))
+        aggs.append(F.max(place - low).alias(f"_{label}_part"))
+        places[label] = F.col(f"_{label}_lo") + F.col(f"_{label}_part") * (F.col(f"_{label}_hi") - F.col(f"_{label}_lo"))
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, "n", *(column.alias(label) for label, column in places.items()))

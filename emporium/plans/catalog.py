@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from emporium.plans import (basics, categories, customers, delivery, enrich, outliers, payments, primitives, sales,
-                            sellers)
+from emporium.plans import (audit, baskets, basics, categories, customers, delivery, enrich, forecasts, growth_drivers,
+                            outliers, payments, primitives, propensity, review_words, sales, sellers, suspicious)
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "table_shapes": basics.table_shapes,
@@ -76,6 +76,15 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "seller_price_benchmark": sellers.seller_price_benchmark,
     "monthly_seller_activity": sellers.monthly_seller_activity,
     "seller_customer_flows": sellers.seller_customer_flows,
+    "audit_marketplace_tables": audit.audit_marketplace_tables,
+    "buyer_profile": customers.buyer_profile,
+    "repurchase_propensity": propensity.repurchase_propensity,
+    "returning_gmv_forecast": forecasts.returning_gmv_forecast,
+    "category_growth_drivers": growth_drivers.category_growth_drivers,
+    "categories_bought_together": baskets.categories_bought_together,
+    "suspicious_orders": suspicious.suspicious_orders,
+    "seller_service_scorecard": sellers.seller_service_scorecard,
+    "complaint_words": review_words.complaint_words,
     "table_scan": primitives.table_scan,
     "project_alias": primitives.project_alias,
     "filter_equal": primitives.filter_equal,

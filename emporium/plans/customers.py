@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
 from emporium.functions.numeric import round_ratio
-from emporium.operators.marts import DELIVERED, buyer_orders, buyer_sales, with_buyer_days
+from emporium.operators.marts import DELIVERED, buyer_orders, buyer_sales, category_map, with_buyer_days
 from emporium.operators.positions import global_positions, tile_of
 from emporium.sources.tables import Tables, tables
 
@@ -224,3 +224,44 @@ def rfm_scores_approx(spark: SparkSession, source: str | Tables, as_of: str | _d
                + (F.col("recency") < r.getItem(0)).cast("int")).cast("int")
     return m.select(BUYER, "recency", "frequency", "monetary", r_score.alias("r_score"),
                     ascending("frequency", "f").alias("f_score"), ascending("monetary", "m").alias("m_score"))
+
+
+def buyer_profile(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:
+    """One row per buyer with delivered orders: where they live, what and when they buy, how they pay
+    and how they rate.
+
+    Favourites are the most frequent values, the smallest of equally frequent ones.  Items, payments
+    and reviews are each reduced on their own before they meet, so none of them counts double.  All
+    favourites come from one table of counted values, where a buyer has a row for each different one.
+    """
+    t = tables(spark, source)
+    orders = buyer_orders(t, status, _TS).select("order_id", "customer_id", BUYER, _TS)
+    sums = t.order_items.groupBy("order_id").agg(F.sum("price").alias("gmv"))
+    scores = t.order_reviews.groupBy("order_id").agg(F.avg("review_score").alias("score"))
+    latest = F.max(F.struct(_TS, "order_id", "customer_id"))
+    facts = (orders.join(sums, "order_id", "left").join(scores, "order_id", "left").groupBy(BUYER).agg(
+        F.count("*").alias("orders"), F.min(_TS).alias("first_purchase"), F.max(_TS).alias("last_purchase"),
+        F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(28,2)").alias("gmv"), F.avg("score").alias("avg_review_score"),
+        latest.alias("latest")))
+
+    def values(rows: DataFrame, kind: str, value: Column) -> DataFrame:
+        return rows.select(BUYER, F.lit(kind).alias("kind"), value.alias("value"))
+
+    of_order = orders.select("order_id", BUYER)
+    categories = t.order_items.select("order_id", "product_id").join(
+        category_map(t).select("product_id", "product_category_name_english"), "product_id").join(of_order, "order_id")
+    paid = t.order_payments.select("order_id", "payment_type").where("payment_type IS NOT NULL").distinct().join(of_order, "order_id")
+    counted = (values(categories, "category", F.col("product_category_name_english"))
+               .unionByName(values(paid, "payment", F.col("payment_type")))
+               .unionByName(values(orders, "hour", F.date_format(_TS, "HH")))
+               .groupBy(BUYER, "kind", "value").agg((-F.count("*")).alias("order")))
+
+    def favourite(kind: str) -> Column:
+        return F.min(F.when(F.col("kind") == kind, F.struct("order", "value")))["value"]
+
+    favourites = counted.groupBy(BUYER).agg(favourite("category").alias("favourite_category"),
+                                            favourite("payment").alias("favourite_payment"), favourite("hour").cast("int").alias("usual_hour"))
+    places = t.customers.select("customer_id", "customer_state", "customer_city")
+    return (facts.join(favourites, BUYER).withColumn("customer_id", F.col("latest.customer_id")).join(places, "customer_id")
+            .select(BUYER, "customer_state", "customer_city", "orders", "first_purchase", "last_purchase", "gmv",
+                    "favourite_category", "favourite_payment", "usual_hour", "avg_review_score"))

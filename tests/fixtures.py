@@ -61,3 +61,30 @@ def golden_tables(spark: SparkSession) -> Tables:
         "category_translation": frame("category_translation", TRANSLATION),
     }
     return Tables(spark, frames=frames)
+
+
+def market(spark: SparkSession, orders: list[tuple], items: list[tuple] = (), payments: list[tuple] = (),
+           reviews: list[tuple] = (), products: dict = {}, states: dict = {}) -> Tables:
+    """A marketplace from short rows; everything else is filled in.
+
+    ``orders``: (order, buyer, time of purchase[, status]), ``items``: (order, product, price[, seller]),
+    ``payments``: (order, type, value), ``reviews``: (order, score[, text[, created]]), ``products``:
+    product to English category, ``states``: buyer to state.
+    """
+    heads, people = [], []
+    for o, buyer, when, *status in orders:
+        at = _ts(when)
+        heads.append((o, 1000 + o, status[0] if status else "delivered", at, at, at + dt.timedelta(days=2), at + dt.timedelta(days=5),
+                      dt.datetime.combine(at.date() + dt.timedelta(days=10), dt.time())))
+        people.append((1000 + o, buyer, 1, "city", states.get(buyer, "SP")))
+    lines = [(o, i, p, (*seller, 1)[0], _ts("2030-01-01"), D(str(price)), D("0.00")) for i, (o, p, price, *seller) in enumerate(items, 1)]
+    notes = [(i, o, score, None, (*more, None)[0], _ts(more[1] if len(more) > 1 else "2017-01-01"), _ts("2017-01-02"))
+             for i, (o, score, *more) in enumerate(reviews, 1)]
+    categories = sorted(set(filter(None, products.values())))
+    rows = {
+        "order_headers": heads, "customers": people, "order_items": lines,
+        "order_payments": [(o, i, kind, 1, D(str(value))) for i, (o, kind, value) in enumerate(payments, 1)],
+        "order_reviews": notes, "products": [(p, c, *[None] * 7) for p, c in products.items()],
+        "sellers": [(s, 1, "city", "SP") for s in {x[3] for x in lines}], "geolocation": [],
+        "category_translation": [(c, c) for c in categories]}
+    return Tables(spark, frames={name: spark.createDataFrame(found, SCHEMAS[name]) for name, found in rows.items()})
