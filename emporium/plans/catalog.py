@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from emporium.plans import (audit, baskets, basics, categories, customers, delivery, enrich, forecasts, growth_drivers,
-                            outliers, payments, primitives, propensity, review_words, sales, sellers, suspicious)
+from emporium.plans import (alerts, audit, baskets, basics, categories, customers, delivery, enrich, forecasts, growth_drivers,
+                            outliers, payments, primitives, products, propensity, review_words, sales, sellers, suspicious)
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "table_shapes": basics.table_shapes,
@@ -85,6 +85,12 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "suspicious_orders": suspicious.suspicious_orders,
     "seller_service_scorecard": sellers.seller_service_scorecard,
     "complaint_words": review_words.complaint_words,
+    "daily_sales_alerts": alerts.daily_sales_alerts,
+    "price_elasticity": products.price_elasticity,
+    "product_sales_gaps": products.product_sales_gaps,
+    "product_demand_forecast": forecasts.product_demand_forecast,
+    "late_delivery_risk": propensity.late_delivery_risk,
+    "copied_review_rings": suspicious.copied_review_rings,
     "table_scan": primitives.table_scan,
     "project_alias": primitives.project_alias,
     "filter_equal": primitives.filter_equal,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label, month_start, months_between_labels
-from emporium.operators.marts import DELIVERED, buyer_sales
+from emporium.operators.marts import DELIVERED, buyer_sales, delivered_items
 from emporium.sources.tables import Tables, tables
 
 BUYER = "customer_unique_id"
@@ -42,3 +42,26 @@ def returning_gmv_forecast(spark: SparkSession, source: str | Tables, last_month
     return ahead.join(expected, "ahead", "left").select(
         month_label(F.add_months(month_start(last), F.col("ahead"))).alias("month"),
         F.coalesce("buyers", F.lit(0.0)).alias("expected_buyers"), F.coalesce("gmv", F.lit(0.0)).alias("expected_gmv")).orderBy("month")
+
+
+def product_demand_forecast(spark: SparkSession, source: str | Tables, as_of: str = "2018-06-01", horizon_days: int = 28,
+                            half_life_days: float = 180.0, status: str = DELIVERED) -> DataFrame:
+    """Units that each product sold before ``as_of`` will sell in the ``horizon_days`` after it.
+
+    A product is expected to keep its share of what all products sold in the last ``horizon_days``.
+    The share is taken over its whole past, with units counting half as much for every
+    ``half_life_days`` that they lie back: most products sell too rarely for the last weeks alone to
+    tell.  ``actual_units`` is what then sold.
+    """
+    cut = F.lit(as_of).cast("timestamp_ntz")
+    items = delivered_items(tables(spark, source), status, order_cols=("order_purchase_timestamp",), item_cols=("product_id",))
+    age = F.datediff(cut, F.col("order_purchase_timestamp"))
+    past = F.col("order_purchase_timestamp") < cut
+    # Shares are added up in decimals, so that they don't depend on the order of the rows.
+    weight = F.pow(F.lit(0.5), age / F.lit(half_life_days)).cast("decimal(20,18)")
+    products = items.groupBy("product_id").agg(
+        F.count_if(past).alias("past_units"), F.sum(F.when(past, weight)).cast("double").alias("weight"),
+        F.count_if(past & (age <= horizon_days)).alias("recent"),
+        F.count_if(~past & (F.col("order_purchase_timestamp") < cut + F.expr(f"INTERVAL {int(horizon_days)} DAYS"))).alias("actual_units"))
+    market = products.agg((F.sum("recent") / F.sum("weight")).alias("level")).scalar()
+    return products.where("past_units > 0").select("product_id", "past_units", "actual_units", (F.col("weight") * market).alias("expected_units"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
+from emporium.operators.components import connected_components
 from emporium.operators.positions import exact_quantiles_by
+from emporium.session import saved
 from emporium.sources.tables import Tables, tables
 
 
@@ -62,3 +64,27 @@ def suspicious_orders(spark: SparkSession, source: str | Tables, k: float = 1.5,
     return (odd.withColumn("reason", F.lit("wrong_price"))
             .unionByName(_fake_sales(t, fake_orders).withColumn("reason", F.lit("fake_sales")))
             .unionByName(_payment_reasons(t, vouchers)))
+
+
+def copied_review_rings(spark: SparkSession, source: str | Tables, min_words: int = 10) -> DataFrame:
+    """Orders with a review text that another buyer posted too, and the ring of buyers behind it.
+
+    Buyers with a text in common belong to one ring, as do those they are linked to through others.
+    Texts of fewer than ``min_words`` words are too common to tell.  Each text ties its buyers to one
+    of them, so the links are no more than the reviews.
+    """
+    t = tables(spark, source)
+    plain = F.trim(F.regexp_replace(F.lower("review_comment_message"), r"(?U)\s+", " "))
+    texts = (t.order_reviews.select("order_id", plain.alias("text")).where(F.size(F.split("text", " ")) >= min_words)
+             .select("order_id", F.sha2("text", 256).alias("text")))
+    posts = saved(texts.join(t.order_headers.select("order_id", "customer_id"), "order_id")
+                  .join(t.customers.select("customer_id", "customer_unique_id"), "customer_id")
+                  .select("order_id", "customer_unique_id", "text").distinct())
+    copied = posts.groupBy("text").agg(F.min("customer_unique_id").alias("first"), F.max("customer_unique_id").alias("last")).where("first <> last")
+    rows = saved(posts.join(copied, "text").select("order_id", "customer_unique_id", "first"))
+    roots = connected_components(rows.select("customer_unique_id", "first"))
+    members = rows.select("customer_unique_id").distinct().join(roots, F.col("customer_unique_id") == F.col("node"), "left").select(
+        "customer_unique_id", F.coalesce("root", "customer_unique_id").alias("ring_id"))
+    rings = members.join(members.groupBy("ring_id").agg(F.count("*").alias("ring_buyers")), "ring_id")
+    return rows.select("order_id", "customer_unique_id").distinct().join(rings, "customer_unique_id").select(
+        "order_id", "customer_unique_id", "ring_id", "ring_buyers")

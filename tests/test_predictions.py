@@ -1,8 +1,10 @@
 """Predictions: later events move nothing, and quality holds on the larger tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from emporium.plans.propensity import repurchase_propensity
+from emporium.plans.forecasts import product_demand_forecast
+from emporium.plans.propensity import late_delivery_risk, repurchase_propensity
 from emporium.sources.tables import Tables
 
 
@@ -52,3 +54,37 @@ def test_repurchase_without_history(spark, small):
     assert repurchase_propensity(spark, small, as_of="2000-01-01").count() == 0
     first = repurchase_propensity(spark, small, as_of="2016-11-01").collect()  # no earlier moment to learn from
     assert first and all(0 <= r.probability <= 1 for r in first)
+
+
+def test_late_risk_ignores_what_was_not_known(spark, small):
+    t = Tables(spark, small)
+    changed = F.when((F.col("order_purchase_timestamp") >= "2018-06-01") | (F.col("order_delivered_customer_date") >= "2018-06-01"),
+                     F.col("order_delivered_customer_date") + F.expr("INTERVAL 90 DAYS")).otherwise(F.col("order_delivered_customer_date"))
+    later = Tables(spark, small, {"order_headers": t.order_headers.withColumn("order_delivered_customer_date", changed)})
+    got = chances(late_delivery_risk(spark, later), "order_id")
+    assert got == pytest.approx(chances(late_delivery_risk(spark, t), "order_id"), abs=1e-9)
+
+
+def test_late_risk_ranks_orders(spark, data_root):
+    rows = late_delivery_risk(spark, f"{data_root}/sf0.1").collect()
+    order, mean, real = quality(rows, "late")
+    assert order >= 0.7 and real / 1.5 < mean < real * 1.5
+    assert all(0 <= r.probability <= 1 for r in rows)
+
+
+def test_demand_beats_the_last_weeks(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = product_demand_forecast(spark, folder).collect()
+    # The units of the 28 days before, as actual units of a forecast made then.
+    last = {r.product_id: r.actual_units for r in product_demand_forecast(spark, folder, as_of="2018-05-04").collect()}
+    error = sum((r.expected_units - r.actual_units) ** 2 / r.past_units for r in rows)
+    assert error <= 0.75 * sum((last.get(r.product_id, 0) - r.actual_units) ** 2 / r.past_units for r in rows)
+    expected, actual = sum(r.expected_units for r in rows), sum(r.actual_units for r in rows)
+    assert 0.8 < expected / actual < 1.25
+
+
+def test_demand_ignores_later_orders(spark, small):
+    t = Tables(spark, small)
+    earlier = Tables(spark, small, {"order_headers": t.order_headers.where("order_purchase_timestamp < '2018-06-01'")})
+    got = {r.product_id: r.expected_units for r in product_demand_forecast(spark, earlier).collect()}
+    assert got == pytest.approx({r.product_id: r.expected_units for r in product_demand_forecast(spark, t).collect()}, abs=1e-9)

@@ -1,6 +1,6 @@
 """Suspicious orders, one made-up case for each reason."""
 
-from emporium.plans.suspicious import suspicious_orders
+from emporium.plans.suspicious import copied_review_rings, suspicious_orders
 from tests.fixtures import market
 
 
@@ -19,3 +19,13 @@ def test_every_reason_once(spark):
 def test_order_without_items_is_cash_out(spark):
     t = market(spark, [(1, 1, "2018-01-01"), (2, 1, "2018-01-01")], payments=[(1, "boleto", 3), (2, "boleto", 0)])
     assert sorted(map(tuple, suspicious_orders(spark, t).collect())) == [(1, "cash_out"), (2, "zero_value")]
+
+
+def test_rings_reach_through_others(spark):
+    # Made-up reviews: buyers 5 and 6 share a text, 6 and 7 another one, 8 only repeats their own.
+    one, two, own = ("this text is just long enough to tell them apart " + x for x in "abc")
+    orders = [(i, b, "2018-01-01", "canceled") for i, b in enumerate((5, 6, 6, 7, 8, 8, 5, 9), 1)]
+    reviews = [(1, 5, one), (2, 5, one.upper().replace(" ", "\u00a0\n ")), (3, 1, two), (2, 1, two), (4, 1, " " + two), (5, 1, own), (6, 1, own),
+               (7, 1, "too short"), (8, 1, "too short"), (8, 1)]
+    got = copied_review_rings(spark, market(spark, orders, reviews=reviews)).collect()
+    assert sorted(map(tuple, got)) == [(1, 5, 5, 3), (2, 6, 5, 3), (3, 6, 5, 3), (4, 7, 5, 3)]
