@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # The type in which mean scores are averaged: equal scores stay equal in any order of adding.
 EXACT_SCORE = "decimal(18,12)"
 
+# Means that differ by less are equal: what is left between them comes from rounding thirds, sevenths and so on.
+SAME_MEAN = Decimal("0.000000001")
+
 _INT = "decimal(38,0)"
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from emporium.plans import (alerts, audit, baskets, basics, categories, customers, delivery, enrich, forecasts, growth_drivers,
-                            outliers, payments, primitives, products, propensity, review_words, sales, sellers, suspicious)
+                            outliers, payments, primitives, products, propensity, recommendations, review_words, sales, sellers, suspicious)
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "table_shapes": basics.table_shapes,
@@ -89,6 +89,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "price_elasticity": products.price_elasticity,
     "product_sales_gaps": products.product_sales_gaps,
     "product_demand_forecast": forecasts.product_demand_forecast,
+    "product_recommendations": recommendations.product_recommendations,
     "late_delivery_risk": propensity.late_delivery_risk,
     "copied_review_rings": suspicious.copied_review_rings,
     "table_scan": primitives.table_scan,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import month_label
-from emporium.functions.numeric import EXACT_SCORE, round_double, round_money, round_ratio
+from emporium.functions.numeric import EXACT_SCORE, SAME_MEAN, round_double, round_money, round_ratio
 from emporium.operators.marts import DELIVERED, categorized_items
 from emporium.operators.rollups import review_sums_of
 from emporium.sources.tables import Tables, tables
@@ -231,9 +231,8 @@ def _category_scores(t: Tables, status: str) -> DataFrame:
 
 
 def _pearson(x, y):
-    n = F.count(F.lit(1))
-    sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    return F.when((n >= 2) & (sx > 0) & (sy > 0), F.covar_samp(x, y) / (sx * sy))
+    varies = (F.max(x) - F.min(x) > float(SAME_MEAN)) & (F.max(y) - F.min(y) > float(SAME_MEAN))
+    return F.when(varies, F.covar_samp(x, y) / (F.stddev_samp(x) * F.stddev_samp(y)))
 
 
 def rating_sales_correlation(spark: SparkSession, source: str | Tables, min_orders: int = 100,
@@ -252,7 +251,7 @@ def niche_categories(spark: SparkSession, source: str | Tables, max_orders: int
     s = _category_scores(tables(spark, source), status)
     scored = F.count("score").over(_all()).cast("decimal(10,0)")
     s = s.withColumns({"_scored": scored, "_scores": F.sum("score").over(_all())})
-    s = s.where((F.col("orders") < max_orders) & (F.col("score") * F.col("_scored") > F.col("_scores")))
+    s = s.where((F.col("orders") < max_orders) & (F.col("score") - F.lit(SAME_MEAN) > F.col("_scores") / F.col("_scored")))
     return s.select("category", "orders", round_double(F.col("score").cast("double"), 2).alias("avg_score"),
                     round_double((F.col("_scores") / F.col("_scored")).cast("double"), 2).alias("overall_avg_score")).orderBy("category")
 

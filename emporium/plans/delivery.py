@@ -182,9 +182,6 @@ DISTANCE_BANDS: tuple[tuple[int, str], ...] = ((100, "0-100km"), (500, "100-500k
 FARTHEST_BAND = "2000km+"
 EARTH_RADIUS_KM = 6371.0  # mean Earth radius used by the great-circle distance
 
-# Zip prefixes are a bounded code space; their centroids are broadcast only while they stay
-# under this many rows, which is checked before the hint is given.
-
 
 def zip_centroids_of(geo: DataFrame) -> DataFrame:
     """Geolocation points reduced to one mean position per zip prefix; repeats count."""

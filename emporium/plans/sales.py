@@ -17,6 +17,7 @@ from emporium.functions.numeric import round_money, round_ratio
 from emporium.functions.text import place_key
 from emporium.operators.marts import DELIVERED, buyer_sales, order_sales, orders_with_status
 from emporium.plans.basics import city_centroids_of
+from emporium.sources.store import store_table
 from emporium.sources.tables import Tables, tables
 
 _TS = "order_purchase_timestamp"
@@ -48,6 +49,11 @@ def monthly_gmv_of(sales: DataFrame) -> DataFrame:
                     ).orderBy("month")
 
 
+def store_monthly_gmv(spark: SparkSession, source: str | Tables, folder: str | None = None) -> DataFrame:
+    """Store the monthly report as the newest ``monthly_gmv`` and return the stored rows by month."""
+    return store_table(monthly_gmv(spark, source), "monthly_gmv", folder).orderBy("month")
+
+
 def monthly_item_trend(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Monthly GMV, orders and mean item price over orders of every status."""
     m = _monthly(tables(spark, source), None)

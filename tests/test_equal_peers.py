@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import basics, categories, enrich, sellers
 from emporium.sources.tables import SCHEMAS, TABLE_NAMES, Tables
+from tests.fixtures import market
 
 PEERS = 7
 SCORES = (5, 4, 4)  # a mean that no double holds exactly
@@ -46,3 +47,31 @@ def test_stored_columns_are_counted_and_kept(spark, scratch):
     shapes = {r.table_name: r.column_count for r in basics.table_shapes(spark, scratch).collect()}
     assert shapes == {n: len(SCHEMAS[n]) + (n == "customers") for n in TABLE_NAMES}
     assert "loyalty" in enrich.order_item_fact(spark, scratch).columns
+
+
+def thirds(spark, **products) -> Tables:
+    """Made-up sellers 1 and 2 with a mean score of 13/3: one over three orders, one within each of its orders."""
+    orders = [(i, i, "2018-01-05") for i in range(1, 6)]
+    items = [(1, 1, 10, 1), (2, 1, 10, 1), (3, 1, 10, 1), (4, 2, 15, 2), (5, 2, 15, 2)]
+    reviews = [(1, 5), (2, 4), (3, 4), *((o, s) for o in (4, 5) for s in SCORES)]
+    return market(spark, orders, items, reviews=reviews, **products)
+
+
+def test_equal_means_of_different_orders_are_equal(spark):
+    quadrants = sellers.seller_quadrants(spark, thirds(spark, products={1: "a", 2: "a"}), min_orders=1).collect()
+    assert [r.quadrant for r in quadrants] == ["high_gmv_high_score"] * 2
+    two = thirds(spark, products={1: "a", 2: "b"})
+    assert categories.niche_categories(spark, two).count() == 0
+    r = categories.rating_sales_correlation(spark, two, min_orders=1).first()
+    assert (r.categories, r.r_orders, r.r_gmv) == (2, None, None)
+
+
+def test_extra_columns_of_one_name_all_stay(spark):
+    t = market(spark, [(1, 1, "2018-01-05")], [(1, 1, 5)], products={1: "a"})
+    for name in ("order_headers", "customers", "products"):
+        t._frames[name] = t[name].withColumns({"updated_at": F.lit(name), "price" if name == "products" else "note": F.lit("x")})
+    fact = enrich.order_item_fact(spark, t)
+    row = fact.first()
+    assert [row[f"{n}_updated_at"] for n in ("order_headers", "customers", "products")] == ["order_headers", "customers", "products"]
+    assert row.products_price == "x" and row.price == 5 and len(set(fact.columns)) == len(fact.columns)
+    assert enrich.fact_summary(spark, t).first()["rows"] == 1

@@ -26,4 +26,4 @@ def test_matches_reference_sql(spark, folder, name):
 def test_every_registered_analysis_without_sql_is_known():
     without = sorted(set(ANALYSES) - set(NAMES))
     assert without == ["complaint_words", "copied_review_rings", "late_delivery_risk", "monthly_buyers_approx",
-                       "order_amount_quartiles_approx", "product_demand_forecast", "repurchase_propensity", "rfm_scores_approx"]
+                       "order_amount_quartiles_approx", "product_demand_forecast", "product_recommendations", "repurchase_propensity", "rfm_scores_approx"]
