@@ -19,6 +19,8 @@ from emporium.session import ensure_checkpoint_dir
 _PART_SHIFT = 33  # monotonically_increasing_id() keeps the partition index above bit 33
 _ROW_MASK = (1 << _PART_SHIFT) - 1
 
+_VALUE = "decimal(30,2)"
+
 # Rows one task sorts and numbers within a range partition; the number of ranges grows with
 # the input so a partition stays this size however large the input is.
 ROWS_PER_RANGE = 2_000_000
@@ -77,6 +79,48 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
         r + F.call_function("div", position - 1 - big, q) + 1).cast("int")
 
 
+def tile_cuts(df: DataFrame, values: list[str], id_col: str, tiles: int) -> dict[str, list[tuple[Decimal, int]]]:
+    """Where each of the first ``tiles - 1`` tiles ends in the order of (value, id), for each of ``values``.
+
+    ``values`` are numbers of up to two decimals and ``id_col`` a unique 64-bit integer; ``df`` is
+    read several times, so it should be saved.  The value at a cut is found from the number of rows
+    of each different value; the id, among the rows of that value, 16 bits at a time.  So nothing is
+    sorted, and only the cuts leave the tasks.
+    """
+    count = df.count()
+    if not count:
+        return {name: [] for name in values}
+    ends = [t * (count // tiles) + min(t, count % tiles) for t in range(1, tiles)]
+    long = df.select(F.explode(F.array(*(F.struct(F.lit(v).alias("of"), F.col(v).cast(_VALUE).alias("value")) for v in values))).alias("x"))
+    upto = F.sum("rows").over(Window.partitionBy("of").orderBy("value"))
+    held = F.filter(F.array(*(F.lit(e).cast("long") for e in ends)), lambda e: (e <= F.col("upto")) & (e > F.col("upto") - F.col("rows")))
+    found = (long.groupBy("x.of", "x.value").agg(F.count("*").alias("rows")).withColumn("upto", upto)
+             .select("of", "value", F.explode(held).alias("end"), (F.col("upto") - F.col("rows")).alias("before")).collect())
+    cuts = [(r["of"], r["value"], r["end"] - r["before"], None) for r in found for e in ends if e == r["end"]]
+    for shift in (48, 32, 16, 0):
+        prefix = F.shiftright(F.col(id_col), shift)
+        near = [(F.col(of).cast(_VALUE) == F.lit(value)) & (F.lit(True) if known is None else F.shiftright(F.col(id_col), shift + 16) == known)
+                for of, value, _, known in cuts]
+        hits = df.select(F.explode(F.array_compact(F.array(*(F.when(c, F.lit(i)) for i, c in enumerate(near))))).alias("cut"), prefix.alias("prefix"))
+        upto = F.sum("rows").over(Window.partitionBy("cut").orderBy("prefix"))
+        rank = F.element_at(F.array(*(F.lit(rank).cast("long") for _, _, rank, _ in cuts)), F.col("cut") + 1)
+        steps = (hits.groupBy("cut", "prefix").agg(F.count("*").alias("rows")).withColumn("upto", upto)
+                 .where((rank <= F.col("upto")) & (rank > F.col("upto") - F.col("rows"))).collect())
+        for r in steps:
+            of, value, rank, _ = cuts[r["cut"]]
+            cuts[r["cut"]] = (of, value, rank - (r["upto"] - r["rows"]), r["prefix"])
+    return {name: sorted((value, known) for of, value, _, known in cuts if of == name) for name in values}
+
+
+def tile_by_cuts(value: Column, id_col: Column, cuts: list[tuple[Decimal, int]]) -> Column:
+    """The 1-based tile of a row, given where each tile but the last ends."""
+    tile = F.lit(1)
+    for end, last in cuts:
+        beyond = (value.cast(_VALUE) > F.lit(end)) | ((value.cast(_VALUE) == F.lit(end)) & (id_col > F.lit(last)))
+        tile = tile + beyond.cast("int")
+    return tile.cast("int")
+
+
 def exact_quantiles(df: DataFrame, value: str, fractions: dict[str, float | str | Decimal]) -> DataFrame:
     """One row: ``n`` and, for each named fraction ``f``, the continuous percentile of ``value``.
 

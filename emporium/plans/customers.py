@@ -3,7 +3,7 @@ funnels, purchase frequency and repeat-buyer GMV.
 
 A buyer is a ``customer_unique_id``; orders reach it through their ``customer_id``.  Per-buyer
 tables grow with the data, so nothing here ranks buyers in one partition: quartile tiles come
-from exact global positions (:mod:`emporium.operators.positions`), and per-buyer sequences are
+from the exact places where they meet (:mod:`emporium.operators.positions`), and per-buyer sequences are
 built from days, which also splits buyers with very many orders.
 """
 
@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import month_label
 from emporium.functions.numeric import round_ratio
 from emporium.operators.marts import DELIVERED, buyer_orders, buyer_sales, category_map, with_buyer_days
-from emporium.operators.positions import global_positions, tile_of
+from emporium.operators.positions import tile_by_cuts, tile_cuts
+from emporium.session import saved
 from emporium.sources.tables import Tables, tables
 
 BUYER = "customer_unique_id"
 _TS = "order_purchase_timestamp"
+# The approximate scores look up a metric's place among so many quantiles.
+_STEPS = 100
+
+
 def _all() -> Window:
     """A window over the whole (small) table."""
     return Window.partitionBy()
@@ -42,22 +47,18 @@ def rfm_metrics(t: Tables, as_of: str | _dt.date = "2018-10-01", status: str = D
 
 
 def _scored(t: Tables, as_of, status: str) -> DataFrame:
-    m = rfm_metrics(t, as_of, status)
-    ids = F.col(BUYER).asc()
-    m = global_positions(m, [F.col("recency").desc(), ids], "_rp", total="_n")
-    m = m.withColumn("r_score", tile_of(F.col("_rp"), F.col("_n"), 4)).drop("_rp", "_n")
-    m = global_positions(m, [F.col("frequency").asc(), ids], "_fp", total="_n")
-    m = m.withColumn("f_score", tile_of(F.col("_fp"), F.col("_n"), 4)).drop("_fp", "_n")
-    m = global_positions(m, [F.col("_monetary").asc(), ids], "_mp", total="_n")
-    return m.withColumn("m_score", tile_of(F.col("_mp"), F.col("_n"), 4)).drop("_mp", "_n")
+    m = saved(rfm_metrics(t, as_of, status).withColumn("_past", -F.col("recency")))
+    scores = {"_past": "r_score", "frequency": "f_score", "_monetary": "m_score"}
+    cuts = tile_cuts(m, list(scores), BUYER, 4)
+    return m.withColumns({score: tile_by_cuts(F.col(of), F.col(BUYER), cuts[of]) for of, score in scores.items()}).drop("_past")
 
 
 def rfm_scores(spark: SparkSession, source: str | Tables, as_of: str | _dt.date = "2018-10-01",
                status: str = DELIVERED) -> DataFrame:
     """Recency, frequency and monetary quartile tiles (4 best) for every buyer.
 
-    Tiles are exact ``ntile(4)`` over all buyers, ties broken by buyer id ascending, computed
-    from distributed global positions.
+    Tiles are exact ``ntile(4)`` over all buyers, ties broken by buyer id ascending.  Only the three
+    places where each metric's tiles meet are looked for, so buyers are never sorted.
     """
     s = _scored(tables(spark, source), as_of, status)
     return s.select(BUYER, "recency", "frequency", F.col("_monetary").cast("double").alias("monetary"),
@@ -203,27 +204,26 @@ def monthly_buyers_approx(spark: SparkSession, source: str | Tables, status: str
 
 def rfm_scores_approx(spark: SparkSession, source: str | Tables, as_of: str | _dt.date = "2018-10-01",
                       accuracy: int = 100_000, status: str = DELIVERED) -> DataFrame:
-    """RFM scores from approximate quartile cut points; equal metric values share a score.
+    """RFM scores from approximate quantiles; buyers with equal values share a score.
 
-    The three metrics' cut points come from one global aggregate of mergeable quantile sketches
-    (rank error about ``1/accuracy``), used as a scalar subquery, so buyers are never sorted.
+    Each metric's quantiles, a ``_STEPS``-th apart, come from one global aggregate of mergeable
+    sketches (rank error about ``1/accuracy``), so buyers are never sorted.  A value that very many
+    buyers have, such as a single order, spans several tiles and gets the one in its middle; for
+    some of those buyers the exact score is then further away than the next tile.
     """
-    m = rfm_metrics(tables(spark, source), as_of, status).withColumn("monetary", F.col("_monetary").cast("double"))
-    fr = [0.25, 0.5, 0.75]
-    cuts = m.select(F.struct(
-        F.percentile_approx("recency", fr, accuracy).alias("r"),
-        F.percentile_approx("frequency", fr, accuracy).alias("f"),
-        F.percentile_approx("monetary", fr, accuracy).alias("m")).alias("c")).scalar()
-
-    def ascending(col: str, key: str) -> Column:
-        c = cuts.getField(key)
-        return (1 + sum((F.col(col) > c.getItem(i)).cast("int") for i in range(3))).cast("int")
-
-    r = cuts.getField("r")
-    r_score = (1 + (F.col("recency") < r.getItem(2)).cast("int") + (F.col("recency") < r.getItem(1)).cast("int")
-               + (F.col("recency") < r.getItem(0)).cast("int")).cast("int")
-    return m.select(BUYER, "recency", "frequency", "monetary", r_score.alias("r_score"),
-                    ascending("frequency", "f").alias("f_score"), ascending("monetary", "m").alias("m_score"))
+    m = rfm_metrics(tables(spark, source), as_of, status).withColumns(
+        {"monetary": F.col("_monetary").cast("double"), "_past": -F.col("recency")})
+    scores = {"_past": "r_score", "frequency": "f_score", "monetary": "m_score"}
+    steps = [i / _STEPS for i in range(1, _STEPS)]
+    quantiles = m.agg(*(F.percentile_approx(F.col(of).cast("double"), steps, accuracy).alias(of) for of in scores)).first()
+
+    def score(of: str) -> Column:
+        known = F.lit(quantiles[of] or [0.0])
+        below = F.size(F.filter(known, lambda x: x < F.col(of)))
+        upto = F.size(F.filter(known, lambda x: x <= F.col(of)))
+        return F.floor((below + upto + 1) * 4 / (2 * _STEPS) + 1).cast("int").alias(scores[of])
+
+    return m.select(BUYER, "recency", "frequency", "monetary", *map(score, scores))
 
 
 def buyer_profile(spark: SparkSession, source: str | Tables, status: str = DELIVERED) -> DataFrame:

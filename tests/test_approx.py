@@ -51,3 +51,5 @@ def test_rfm_approx_scores_near_exact_tiles(spark, data_root):
     for r in approx:
         by_value.setdefault(r["frequency"], set()).add(r["f_score"])
     assert all(len(s) == 1 for s in by_value.values())
+    # Most buyers ordered once; they stand in the middle, and all others at the top.
+    assert by_value[1] == {2} and all(s == {4} for v, s in by_value.items() if v > 1)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from emporium.operators.positions import exact_quantiles, global_positions, tile_of
+from emporium.operators.positions import exact_quantiles, exact_quantiles_by, global_positions, tile_by_cuts, tile_cuts, tile_of
 
 
 def _data(spark, n, distinct, seed):
@@ -75,3 +75,25 @@ def test_exact_quantiles_empty(spark):
     df = spark.createDataFrame([], "id long, x decimal(18,2)")
     got = exact_quantiles(df, "x", {"q1": 0.25}).first()
     assert got["n"] == 0 and got["q1"] is None
+
+
+@pytest.mark.parametrize("n,tiles", [(0, 4), (1, 4), (3, 4), (6, 4), (500, 4), (333, 7)])
+def test_tiles_by_cuts_equal_ntile(spark, n, tiles):
+    rnd = random.Random(n)
+    ids = [rnd.randrange(-2**63, 2**63) for _ in range(n // 2)] + rnd.sample(range(-400, 400), n - n // 2)
+    df = spark.createDataFrame([(i, rnd.choice((1, 1, 1, 2, 5)), Decimal(rnd.randrange(-300, 300)) / 100) for i in ids],
+                               "id long, v int, w decimal(18,2)")
+    cuts = tile_cuts(df, ["v", "w"], "id", tiles)
+    got = df.select("id", *(tile_by_cuts(F.col(c), F.col("id"), cuts[c]) for c in ("v", "w")))
+    want = df.select("id", *(F.ntile(tiles).over(Window.orderBy(c, "id")) for c in ("v", "w")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_quantiles_of_groups(spark):
+    rnd = random.Random(3)
+    rows = [(g, Decimal(rnd.randrange(50)) / 100) for g in range(9) for _ in range(g * 3)] + [(None, Decimal(1)), (1, None)]
+    df = spark.createDataFrame(rows, "g long, x decimal(18,2)")
+    got = {r.g: (r.n, r.q) for r in exact_quantiles_by(df, ["g"], "x", {"q": "0.3"}).collect()}
+    for g in (None, *range(1, 9)):
+        assert got[g] == tuple(exact_quantiles(df.where(F.col("g").eqNullSafe(F.lit(g))), "x", {"q": "0.3"}).first())
+    assert len(got) == 9
