@@ -1,9 +1,10 @@
 """Mixing of sources to target weights by Pareto order sampling.
 
 A source whose target is r times its size takes every document floor(r) times for certain.  The
-rest is a sample: each document draws random odds u / (1 - u), which are divided by the odds of
-its inclusion, and documents enter in ascending order of that quotient until the source reaches
-its target.  The order of a source is found through sums over narrow bins of it and one sort
+rest is a sample in which longer documents are likelier: the chance of inclusion grows with the root
+of the length, and the longest may be certain.  Each document draws random odds u / (1 - u), which
+are divided by the odds of its inclusion, and documents enter in ascending order of that quotient
+until the source reaches its target.  The order of a source is found through sums over narrow bins of it and one sort
 inside the bin where it is cut, so no task sorts a source.
 """
 
@@ -59,6 +60,27 @@ def pareto_rank(draw: Column, inclusion: Column) -> Column:
     return F.coalesce(F.try_divide(chosen, chosen + random), F.lit(1.0))
 
 
+def inclusion(size: Column, factor: Column) -> Column:
+    """The chance that the sample takes a document of ``size`` words."""
+    return F.least(F.lit(1.0), factor * F.sqrt(size + 1))
+
+
+def _factors(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows ``(of, factor)``: the factor at which a source's sample is expected to have the words ``wanted``.
+
+    Sources are looked at by different sizes, of which there are no more than words in the longest
+    text.  The longest documents are certain; the first size that is not gives the factor.
+    """
+    sizes = sized.groupBy(F.col("source").alias("in"), "size").agg(F.count("*").alias("docs")).join(
+        plan.select(F.col("source").alias("of"), "wanted"), F.col("in").eqNullSafe(F.col("of")))
+    longest = Window.partitionBy("of").orderBy(F.col("size").desc())
+    words, root = F.col("docs") * F.col("size"), F.sqrt(F.col("size") + 1)
+    left = F.col("wanted") - F.coalesce(F.sum(words).over(longest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    factor = F.try_divide(left, F.sum(words * root).over(longest.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    return (sizes.select("of", "size", factor.alias("factor")).where(F.col("factor") * F.sqrt(F.col("size") + 1) <= 1)
+            .groupBy("of").agg(F.max_by("factor", "size").alias("factor")))
+
+
 def _with_source(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """Join ``sized`` with the row of its ``source``, which a large source meets in many tasks."""
     sources = sources.withColumnRenamed("source", "of").withColumn(
@@ -69,16 +91,17 @@ def _with_source(sized: DataFrame, sources: DataFrame) -> DataFrame:
 
 def plan_mix(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), growth: float = 1.5,
              most: float = 2.0) -> DataFrame:
-    """One row per source with its size, target, ``whole`` copies, ``inclusion`` and ``cut``.
+    """One row per source with its size, target, ``whole`` copies, ``factor`` of inclusion and ``cut``.
 
     ``sized`` has the columns ``source``, ``size`` and ``draw``, a uniform random number.
     """
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    plan = saved(source_targets(sized, weights, growth, most).withColumn("whole", F.floor(ratio))
-                 .withColumn("inclusion", ratio - F.floor(ratio)))
-    wanted = F.col("target") - F.col("whole") * F.col("source_size")
-    ranked = (_with_source(sized, plan.select("source", "inclusion", wanted.alias("wanted")))
-              .withColumn("rank", pareto_rank(F.col("draw"), F.col("inclusion")))
+    plan = source_targets(sized, weights, growth, most).withColumn("whole", F.floor(ratio)).withColumn(
+        "wanted", F.col("target") - F.col("whole") * F.col("source_size"))
+    plan = saved(plan.join(_factors(sized, plan), F.col("source").eqNullSafe(F.col("of")), "left")
+                 .withColumn("factor", F.coalesce("factor", F.lit(0.0))).drop("of"))
+    ranked = (_with_source(sized, plan.select("source", "factor", "wanted"))
+              .withColumn("rank", pareto_rank(F.col("draw"), inclusion(F.col("size"), F.col("factor"))))
               .withColumn("bin", F.floor(F.col("rank") * BINS)))
     before = Window.partitionBy("of").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (ranked.groupBy("of", "bin", "wanted").agg(F.sum("size").alias("words"))
@@ -93,8 +116,8 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), growth: flo
         F.max(F.when(F.col("total") - F.col("size") / 2 <= F.col("wanted"), F.col("rank"))).alias("last"))
         .select(F.col("of").alias("cut_of"), F.coalesce("last", F.col("cut_bin") / BINS - 1e-12).alias("cut")))
     return (plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_of")), "left")
-            .select("source", "source_size", "target", "whole", "inclusion",
-                    F.coalesce("cut", F.when(F.col("inclusion") > 0, F.lit(1.0)).otherwise(-1.0)).alias("cut")))
+            .select("source", "source_size", "target", "whole", "factor",
+                    F.coalesce("cut", F.when(F.col("wanted") > 0, F.lit(1.0)).otherwise(-1.0)).alias("cut")))
 
 
 def with_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
@@ -106,7 +129,7 @@ def with_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str, see
 
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` with its source's plan and ``copies``, how often the mix takes each row."""
-    entered = pareto_rank(F.col("draw"), F.col("inclusion")) <= F.col("cut")
+    entered = pareto_rank(F.col("draw"), inclusion(F.col("size"), F.col("factor"))) <= F.col("cut")
     return (_with_source(sized, plan).drop("of")
             .withColumn("copies", F.col("whole") + F.when(entered, 1).otherwise(0)))
 
