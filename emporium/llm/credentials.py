@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.text import bind, saved
+from emporium.llm.text import bind
+from emporium.session import saved
 
 SPANS = "array<struct<start:int,end:int>>"
 

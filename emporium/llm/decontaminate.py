@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.llm.text import saved, unboxed
+from emporium.llm.text import unboxed
+from emporium.session import saved
 
 #: Words of test items held by one automaton; more items take further passes over the documents.
 BLOCK_WORDS = 200_000

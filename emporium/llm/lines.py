@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.text import SPACES, saved
+from emporium.llm.text import SPACES
+from emporium.session import saved
 
 #: Runs that a level holds before they are merged into one of the next level.
 FAN = 2

@@ -7,7 +7,9 @@ touch or overlap merge into maximal intervals.
 Documents are dealt into groups of like size by ranges of their ids.  A group sends each of its distinct hashes
 once, whatever the number of its documents that hold it, to the bucket that the hash falls into;
 the bucket answers with one bit a hash: whether a group of smaller ids has it.  Within the group
-the order of documents is known.  Hashes have 64 bits, so among n distinct windows about
+the order of documents is known.  No group sends to more than 256 buckets.  With more groups than
+that, a bucket takes the hashes of 256 groups, merges them and asks the buckets of a next level, so
+what is sent grows in proportion to the groups.  Hashes have 64 bits, so among n distinct windows about
 n * n / 2**65 pairs are taken for equal by chance.
 """
 
@@ -23,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Buckets that one sender has at most, as a power of two.
+FAN_BITS = 8
 #: UTF-8 bytes of text in a group of documents, at most about; sets the memory that a task takes.
 GROUP_BYTES = 16_000_000
 BASE = np.uint64(0x9E3779B97F4A7C13)
@@ -87,6 +91,68 @@ def _hashes(planes: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _sent(hashes: np.ndarray, ranks: np.ndarray, slot: int, level: int, bits: int, sender: int) -> pa.Table:
+    """Sorted ``hashes``, cut by their next ``bits``, for the buckets below ``slot``; ``ranks`` has one for all or one each."""
+    digits, starts = np.unique(hashes << np.uint64(level * bits) >> np.uint64(64 - bits), return_index=True)
+    cuts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(hashes)])]
+    return pa.table({
+        "slot": pa.array([slot << bits | int(d) for d in digits], pa.int64()),
+        "block": pa.array([sender >> bits] * len(cuts), pa.int64()), "sender": pa.array([sender] * len(cuts), pa.int64()),
+        "ranks": pa.array([(ranks if len(ranks) == 1 else ranks[c]).astype(np.int32).tobytes() for c in cuts], pa.binary()),
+        "hashes": pa.array([_planes(hashes[c]) for c in cuts], pa.binary())})
+
+
+class _Bucket:
+    """The hashes that some senders sent to one bucket, with the smallest rank that has each."""
+
+    def __init__(self, messages: pa.Table):
+        self.messages = messages
+        lists = [_hashes(x.as_py()) for x in messages["hashes"]]
+        ranks = [np.broadcast_to(np.frombuffer(x.as_py(), np.int32), len(y)) for x, y in zip(messages["ranks"], lists)]
+        self.ends = np.cumsum([len(x) for x in lists])
+        self.ranks = np.concatenate(ranks)
+        self.hashes, self.place = np.unique(np.concatenate(lists), return_inverse=True)
+        self.least = np.full(len(self.hashes), np.iinfo(np.int32).max, np.int32)
+        np.minimum.at(self.least, self.place, self.ranks)
+
+    def answers(self, elsewhere: np.ndarray | None = None) -> pa.Table:
+        """For each sender and hash whether a smaller rank has it, here or ``elsewhere``."""
+        earlier = self.least[self.place] < self.ranks
+        if elsewhere is not None:
+            earlier |= elsewhere[self.place]
+        parts = np.split(earlier, self.ends[:-1])
+        return pa.table({"slot": self.messages["slot"], "sender": self.messages["sender"], "n": pa.array([len(x) for x in parts], pa.int32()),
+                         "earlier": pa.array([np.packbits(x).tobytes() for x in parts], pa.binary())})
+
+
+def _bits(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender in the order of its hashes."""
+    answers = answers.sort_by("slot")
+    found = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for n, x in zip(answers["n"].to_pylist(), answers["earlier"].to_pylist())]
+    return np.concatenate([*found, np.empty(0, np.uint8)]).astype(bool)
+
+
+_MESSAGE = "slot long, block long, sender long, ranks binary, hashes binary"
+_ANSWER = "slot long, sender long, n int, earlier binary"
+
+
+def _answered(messages: DataFrame, senders: int, level: int, bits: int) -> DataFrame:
+    """The answers to ``messages``, which ``senders`` have sent to the buckets of a level."""
+    if senders <= 1 << bits:
+        return messages.groupBy("slot").applyInArrow(lambda table: _Bucket(table).answers(), _ANSWER)
+
+    def ask(table: pa.Table) -> pa.Table:
+        bucket = _Bucket(table)
+        return _sent(bucket.hashes, bucket.least, table["slot"][0].as_py(), level + 1, bits, table["block"][0].as_py())
+
+    def reply(table: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Bucket(table).answers(_bits(answers))
+
+    asked = messages.groupBy("slot", "block").applyInArrow(ask, _MESSAGE)
+    above = _answered(asked, -(-senders >> bits), level + 1, bits).withColumn("asked_by", F.shiftright("slot", bits))
+    return messages.groupBy("slot", "block").cogroup(above.groupBy("asked_by", "sender")).applyInArrow(reply, _ANSWER)
+
+
 def removal_spans(removed: np.ndarray, window: int) -> np.ndarray:
     """Maximal ``[first word, word after the last]`` rows covered by the windows marked in ``removed``."""
     starts = np.flatnonzero(removed)
@@ -133,7 +199,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, group_bytes: int) -> t
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13,
-                   group_bytes: int = GROUP_BYTES) -> DataFrame:
+                   group_bytes: int = GROUP_BYTES, fan_bits: int = FAN_BITS) -> DataFrame:
     """One row per input row: id, ``n_words``, ``removed_spans`` and ``kept_text``.
 
     Spans are ``[first word, word after the last]`` pairs; ``kept_text`` has the kept words joined
@@ -145,29 +211,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows, ranks = _grouped(docs, id_col, text_col, group_bytes)
     parts = len(ranks)
 
+    bits = min(fan_bits, max(1, (parts - 1).bit_length()))
+
     def send(table: pa.Table) -> pa.Table:
-        group = _Group(table, window)
-        buckets = (group.hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        cuts = np.searchsorted(buckets, np.arange(parts + 1, dtype=np.uint64))
-        return pa.table({
-            "bucket": pa.array(range(parts), pa.int32()), "part": pa.array([table["part"][0].as_py()] * parts, pa.int32()),
-            "hashes": pa.array([_planes(group.hashes[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-    def answer(table: pa.Table) -> pa.Table:
-        table = table.sort_by("part")
-        sent = [_hashes(x.as_py()) for x in table["hashes"]]
-        sender = np.repeat(ranks[table["part"].to_numpy()], [len(x) for x in sent])
-        _, first, place = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
-        earlier = np.split(sender > sender[first][place], np.cumsum([len(x) for x in sent])[:-1])
-        return pa.table({"part": table["part"], "bucket": table["bucket"],
-                         "n": pa.array([len(x) for x in earlier], pa.int32()),
-                         "earlier": pa.array([np.packbits(x).tobytes() for x in earlier], pa.binary())})
+        part = table["part"][0].as_py()
+        return _sent(_Group(table, window).hashes, ranks[part:part + 1], 1, 0, bits, part)
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         group = _Group(table, window)
-        bits = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n).astype(bool) for n, bits in
-                zip(answers.sort_by("bucket")["n"].to_pylist(), answers.sort_by("bucket")["earlier"].to_pylist())]
-        removed = group.known_earlier(np.concatenate(bits))
+        removed = group.known_earlier(_bits(answers))
         counts, spans, texts = [], [], []
         for i in range(len(group.ids)):
             words = group.words(i)
@@ -181,9 +233,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "removed_spans": pa.array(spans, pa.list_(pa.list_(pa.int32()))),
                          "kept_text": pa.array(texts, pa.binary()).cast(pa.string())})
 
-    sent = rows.groupBy("part").applyInArrow(send, "bucket int, part int, hashes binary")
-    answers = sent.groupBy("bucket").applyInArrow(answer, "part int, bucket int, n int, earlier binary")
-    out = rows.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+    sent = rows.groupBy("part").applyInArrow(send, _MESSAGE)
+    answers = _answered(sent, parts, 0, bits)
+    out = rows.groupBy("part").cogroup(answers.groupBy("sender")).applyInArrow(
         remove, "id long, n_words long, removed_spans array<array<int>>, kept_text string")
     real_id = F.when(F.col("id") != _LAST, F.col("id")).cast(docs.schema[id_col].dataType)
     return out.select(real_id.alias(id_col), "n_words", "removed_spans", "kept_text")

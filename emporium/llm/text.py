@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.session import ensure_checkpoint_dir
 
 # Words are runs of characters other than the space and the control characters 9 to 13.
 SPACES = " \t\n\x0b\x0c\r"
@@ -37,9 +36,3 @@ def unboxed(rows: DataFrame, columns: list[str], **replaced: Column) -> DataFram
     """The ``columns`` in ``row``, of which some are ``replaced``, and all that are not in it."""
     new = [column.alias(name) for name, column in replaced.items() if name not in columns]
     return rows.select(*(replaced.get(c, F.col("row").getField(c)).alias(c) for c in columns), *new)
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no rerun."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.text import bind, boxed, saved, unboxed
+from emporium.llm.text import bind, boxed, unboxed
+from emporium.session import saved
 
 #: A shorter line, such as a greeting, is weak proof unless the passages below it match as well.
 TELLING_CHARS = 20
