@@ -234,7 +234,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "kept_text": pa.array(texts, pa.binary()).cast(pa.string())})
 
     sent = rows.groupBy("part").applyInArrow(send, _MESSAGE)
-    answers = _answered(sent, parts, 0, bits)
+    # Both sides of a cogroup are dealt by hash, which differs between types of numbers.
+    answers = _answered(sent, parts, 0, bits).withColumn("sender", F.col("sender").cast("int"))
     out = rows.groupBy("part").cogroup(answers.groupBy("sender")).applyInArrow(
         remove, "id long, n_words long, removed_spans array<array<int>>, kept_text string")
     real_id = F.when(F.col("id") != _LAST, F.col("id")).cast(docs.schema[id_col].dataType)
