@@ -1,8 +1,9 @@
 """Conversations from messages that quote what they answer.
 
 Quoted lines start with one ``>`` for each level.  The passage of a level is looked up among what
-other messages wrote themselves, as a whole and line by line, alone and together with the passages
-quoted below it.  So a short passage counts too: what it answers tells it from others like it.  The
+other messages wrote themselves, as a whole and together with the passages quoted below it.  So a
+short passage counts too: what it answers tells it from others like it.  Passages that are not found
+like that are looked up line by line, and without what is below them.  The
 message found for the outermost quote is the one answered.  Following the answers up gives the
 conversation and the place in it.
 """
@@ -45,6 +46,17 @@ def passages(text: Column) -> Column:
     return bind(F.filter(F.transform(F.split(text, "\n", -1), parsed), lambda x: x["chars"] > 0), by_level)
 
 
+def whole_keys(messages: DataFrame) -> DataFrame:
+    """As ``passage_keys``, but only for the whole of what a message wrote, and of its outermost quote with all
+    below it.  No other match is closer than one of these."""
+    below = F.transform(F.slice("passages", F.col("at") + 2, F.size("passages")), lambda p: F.xxhash64(p["lines"]["hashes"]))
+    depths = F.when(F.col("passage.level") == 0, F.sequence(F.lit(0), F.size("below"))).otherwise(F.array(F.size("below")))
+    return (messages.select("id", "stretch", "passages", F.posexplode("passages").alias("at", "passage")).where("passage.level <= 1")
+            .select("id", "stretch", "passage", below.alias("below")).select("*", F.explode(depths).alias("depth"))
+            .select("id", "stretch", "passage.level", _hashes(F.size("passage.lines"), F.col("passage.lines")["hashes"],
+                                                              F.slice("below", 1, F.col("depth"))).alias("key")))
+
+
 def passage_keys(messages: DataFrame) -> DataFrame:
     """Rows ``(id, stretch, level, key, whole, chained, telling, n_lines)`` for messages ``(id, stretch, passages)``.
 
@@ -96,18 +108,29 @@ def answered(messages: DataFrame) -> DataFrame:
     with all its lines; on it the closest match, then the message with most quoted lines, then the latest.
     Of messages that wrote the same, the last one before the answer is meant.
     """
+    messages = messages.where("id IS NOT NULL")
     tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (messages.where("id IS NOT NULL").select("id", passages(F.col("text")).alias("passages"))
-             .repartitionByRange(tasks, "id").withColumn("stretch", F.spark_partition_id()))
-    found = with_latest_author(saved(passage_keys(dealt)))
+    starts = (messages.select("id").repartitionByRange(tasks, "id").groupBy(F.spark_partition_id()).agg(F.min("id").alias("id"))
+              .orderBy("id").collect())
+    stretch = F.size(F.filter(F.array(*(F.lit(r["id"]) for r in starts)), lambda start: start <= F.col("id"))) if starts else F.lit(0)
+    dealt = messages.select("id", stretch.alias("stretch"), passages(F.col("text")).alias("passages"))
+    whole = saved(with_latest_author(whole_keys(dealt)).groupBy("id").agg(F.max("parent").alias("parent"), F.lit(1).alias("distance")))
+
+    # What is left looks for its passages line by line, among the lines that it asks for.
+    left = dealt.where(F.exists("passages", lambda p: p["level"] > 0)).join(whole, "id", "left_anti")
+    asked = saved(passage_keys(left).where("level > 0"))
+    if asked.isEmpty():
+        return whole
+    written = passage_keys(dealt).where("level = 0").join(asked.select("key").distinct(), "key", "left_semi")
+    found = with_latest_author(saved(asked.unionByName(written)))
     votes = found.groupBy("id", "level", "parent").agg(
         F.max(F.col("chained") | F.col("telling")).alias("sure"),
         F.max(F.col("chained").cast("int") * 2 + F.col("whole").cast("int")).alias("closeness"),
         F.max("whole").alias("whole"), F.count_if(~F.col("whole") & ~F.col("chained")).alias("count"),
         F.max("n_lines").alias("n_lines"))
     best = F.max(F.struct("sure", (-F.col("level")).alias("up"), "closeness", "count", "parent"))
-    return votes.where("sure OR whole OR count = n_lines").groupBy("id").agg(best.alias("best")).select(
-        "id", F.col("best.parent").alias("parent"), (-F.col("best.up")).alias("distance"))
+    return whole.unionByName(votes.where("sure OR whole OR count = n_lines").groupBy("id").agg(best.alias("best")).select(
+        "id", F.col("best.parent").alias("parent"), (-F.col("best.up")).alias("distance")))
 
 
 def roots(parents: DataFrame) -> DataFrame:
