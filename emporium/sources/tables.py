@@ -95,6 +95,10 @@ class Tables:
         others = [f for f in self.spark.read.parquet(self.path(name)).schema if f.name not in known.names]
         return self.spark.read.schema(T.StructType([*known, *others])).parquet(self.path(name)) if others else self[name]
 
+    def with_frames(self, **frames: DataFrame) -> Tables:
+        """The same bundle with some tables replaced."""
+        return Tables(self.spark, self.root, {**self._frames, **frames})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
