@@ -7,7 +7,7 @@ WITH monthly AS (
 ), points AS (
   SELECT category, product_id, price, ln(price) AS x, ln(units / sum(units) OVER (PARTITION BY month)) AS y FROM monthly
 ), centred AS (
-  SELECT category, product_id, x - avg(x) OVER p AS x, y - avg(y) OVER p AS y, min(price) OVER p < max(price) OVER p AS varies
+  SELECT category, product_id, x - avg(x) OVER p AS x, y - avg(y) OVER p AS y, max(price) OVER p - min(price) OVER p > 1e-9 AS varies
   FROM points WINDOW p AS (PARTITION BY category, product_id)
 )
 SELECT category, count(DISTINCT product_id), count(*), sum(x * y) / sum(x * x) FROM centred WHERE varies GROUP BY category

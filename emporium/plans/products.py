@@ -20,8 +20,10 @@ def price_elasticity(spark: SparkSession, source: str | Tables, status: str = DE
     cost the same say nothing and are left out.
     """
     items = categorized_items(tables(spark, source), status, order_cols=(_TS,), item_cols=("price", "product_id")).where("price > 0")
+    # Decimals keep equal mean prices equal, however many units they are taken over.
+    mean = F.sum("price").cast("decimal(24,2)") / F.count("*").cast("decimal(13,0)")
     monthly = items.groupBy("category", "product_id", month_label(F.col(_TS)).alias("month")).agg(
-        F.count("*").alias("units"), (F.sum("price").cast("double") / F.count("*")).alias("price"))
+        F.count("*").alias("units"), mean.alias("price"))
     market = monthly.groupBy("month").agg(F.sum("units").alias("all_units"))
     points = monthly.join(market, "month").select("category", "product_id", "price", F.log("price").alias("x"),
                                                   F.log(F.col("units") / F.col("all_units")).alias("y"))

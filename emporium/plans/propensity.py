@@ -22,14 +22,19 @@ def moment(value: str | _dt.datetime) -> _dt.datetime:
     return value if isinstance(value, _dt.datetime) else _dt.datetime.fromisoformat(value)
 
 
+def _at(cut: _dt.datetime) -> Column:
+    """``cut`` without a zone, as the tables have their times, whatever zone the session is in."""
+    return F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _buyer_state(cut: _dt.datetime, horizon: _dt.timedelta) -> Column:
     """What a buyer's orders show at ``cut``, and whether the buyer comes back within ``horizon``."""
-    before = F.col(_TS) < F.lit(cut)
-    soon = (F.col(_TS) >= F.lit(cut)) & (F.col(_TS) < F.lit(cut + horizon))
+    before = F.col(_TS) < _at(cut)
+    soon = (F.col(_TS) >= _at(cut)) & (F.col(_TS) < _at(cut + horizon))
     score = F.col("review_score_at")[cut.isoformat()]
     return F.struct(
         F.count_if(before).alias("past_orders"),
-        F.datediff(F.lit(cut), F.max(F.when(before, F.col(_TS)))).alias("days_since"),
+        F.datediff(_at(cut), F.max(F.when(before, F.col(_TS)))).alias("days_since"),
         F.max(soon.cast("int")).alias("bought_again"),
         F.avg(F.when(before, score)).alias("score"))
 
@@ -47,7 +52,7 @@ def repurchase_propensity(spark: SparkSession, source: str | Tables, as_of: str
     horizon = _dt.timedelta(days=horizon_days)
     cuts = [moment(as_of) - i * horizon for i in range(lookbacks + 1)]
     scores = t.order_reviews.groupBy("order_id").agg(F.create_map(*(
-        x for cut in cuts for x in (F.lit(cut.isoformat()), F.avg(F.when(F.col("review_creation_date") < F.lit(cut),
+        x for cut in cuts for x in (F.lit(cut.isoformat()), F.avg(F.when(F.col("review_creation_date") < _at(cut),
                                                                         F.col("review_score")))))).alias("review_score_at"))
     orders = buyer_orders(t, status, _TS).join(scores, "order_id", "left")
     states = orders.groupBy(BUYER).agg(F.array(*(_buyer_state(cut, horizon) for cut in cuts)).alias("states"))
@@ -96,6 +101,6 @@ def late_delivery_risk(spark: SparkSession, source: str | Tables, as_of: str | _
         "order_id", "late", _TS, "promised",
         F.greatest(F.lit(-1), F.least(F.lit(20), F.floor(F.datediff("promised", _TS) / 2))).alias("_days"), band.alias("_distance"),
         F.coalesce(F.col("sellers") > 1, F.lit(False)).alias("_several"))
-    known = described.where((F.col(_TS) < F.lit(cut)) & (F.col("promised") < F.lit(cut.date())) & F.col("late").isNotNull())
-    found = with_learned_rate(described.where(F.col(_TS) >= F.lit(cut)), known, ["_days", "_distance", "_several"], "late")
+    known = described.where((F.col(_TS) < _at(cut)) & (F.col("promised") < F.lit(cut.date())) & F.col("late").isNotNull())
+    found = with_learned_rate(described.where(F.col(_TS) >= _at(cut)), known, ["_days", "_distance", "_several"], "late")
     return found.select("order_id", "late", "probability")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from emporium.plans.forecasts import product_demand_forecast
 from emporium.plans.propensity import late_delivery_risk, repurchase_propensity
 from emporium.sources.tables import Tables
+from tests.fixtures import market
 
 
 def chances(frame, key: str) -> dict:
@@ -50,6 +51,20 @@ def test_repurchase_ranks_buyers(spark, data_root):
     assert all(0 <= r.probability <= 1 for r in rows)
 
 
+def test_moments_do_not_depend_on_the_session_zone(spark):
+    # Made-up orders one minute before and after the moment.
+    t = market(spark, [(1, 1, "2018-05-31 23:59:00"), (2, 2, "2018-05-31 23:59:00"), (3, 2, "2018-06-01 00:01:00")])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = {tuple(r)[:3] for r in repurchase_propensity(spark, t).collect()}
+            assert got == {(1, 1, 0), (2, 1, 1)}
+            assert [r.order_id for r in late_delivery_risk(spark, t).collect()] == [3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_repurchase_without_history(spark, small):
     assert repurchase_propensity(spark, small, as_of="2000-01-01").count() == 0
     first = repurchase_propensity(spark, small, as_of="2016-11-01").collect()  # no earlier moment to learn from

@@ -22,6 +22,13 @@ def test_elasticity_of_one_product(spark):
     assert math.isclose(got[0].elasticity, -2, rel_tol=1e-12)
 
 
+def test_constant_price_has_no_elasticity(spark):
+    # The mean of three prices of 0.10 differs from 0.10 in binary fractions.
+    orders = [(1, 1, "2018-01-05"), (2, 1, "2018-02-05")]
+    items = [(1, 1, "0.10")] + [(2, 1, "0.10")] * 3
+    assert price_elasticity(spark, market(spark, orders, items, products={1: "a"})).isEmpty()
+
+
 def test_gaps_follow_the_market(spark):
     # Product 1 sells ten units on day 0 and one on day 3; product 2 ten on days 0, 1 and 5. Nothing sells on days 2 and 4.
     sales = [(0, 1, 10), (0, 2, 10), (1, 2, 10), (3, 1, 1), (5, 2, 10)]
