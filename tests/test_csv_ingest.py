@@ -1,6 +1,8 @@
 """CSV ingest on small hand-written exports (all rows invented for the tests)."""
 
+import csv
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +94,21 @@ def test_existing_target_is_not_replaced(spark, scratch):
     ingest_marketplace_csv(spark, scratch, f"{scratch}/out", files)
     with pytest.raises(Exception):
         ingest_marketplace_csv(spark, scratch, f"{scratch}/out", files)
+
+
+def test_records_with_line_breaks_are_read_by_many_tasks(spark, scratch):
+    rng = random.Random(5)
+    pieces = ["a", "é", "\n", "\r\n", '"', ",", " ", "\n\n", "long text " * 12, '"\n"', "\r"]
+    rows = [(i, i, rng.randrange(1, 6), rng.choice([None, "t"]), "".join(rng.choices(pieces, k=rng.randrange(9))) or None, None, None)
+            for i in range(300)]
+    for name, half in (("a", rows[:200]), ("b", rows[200:])):
+        with open(f"{scratch}/{name}.csv", "w", newline="", encoding="utf-8-sig") as fh:
+            csv.writer(fh).writerows([SCHEMAS["order_reviews"].names, *half])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for cut in ("70b", "1000b", size):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", cut)
+            got = read_marketplace_csv(spark, scratch, "order_reviews").collect()
+            assert sorted(map(tuple, got)) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
