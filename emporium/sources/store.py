@@ -26,13 +26,10 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[tuple[str, _dt.datetime, int]]:
-    """(version, commit time, rows) of every committed version, oldest first."""
+def count_versions(spark: SparkSession, folder: str) -> int:
+    """The number of committed versions."""
     c = _commits(spark, folder)
-    if c is None:
-        return []
-    rows = c.select("version_name", "committed_at", "rows").collect()
-    return sorted(((r[0], r[1], r[2]) for r in rows), key=lambda r: (r[1], r[0]))
+    return 0 if c is None else c.count()
 
 
 def committed_rows(spark: SparkSession, folder: str, version: str) -> int | None:
@@ -66,13 +63,12 @@ def read_version(spark: SparkSession, folder: str, version: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/data/version={version}")
 
 
-def read_latest(spark: SparkSession, folder: str, key=None) -> DataFrame | None:
-    """The newest committed version (by commit time, or by ``key(version)`` if given)."""
-    versions = committed_versions(spark, folder)
-    if not versions:
-        return None
-    chosen = max(versions, key=(lambda r: key(r[0])) if key else (lambda r: (r[1], r[0])))
-    return read_version(spark, folder, chosen[0])
+def read_latest(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame | None:
+    """The version committed last, or that of the highest number if versions are ``numbered``; None without any."""
+    c = _commits(spark, folder)
+    order = F.col("version_name").cast("bigint") if numbered else F.col("committed_at")
+    newest = None if c is None else c.agg(F.max(F.struct(order.alias("order"), "version_name"))).first()[0]
+    return None if newest is None else read_version(spark, folder, newest["version_name"])
 
 
 def store_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:

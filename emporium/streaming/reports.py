@@ -57,7 +57,7 @@ def _version(epoch: int) -> str:
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame | None:
-    return read_latest(spark, folder, key=int)
+    return read_latest(spark, folder, numbered=True)
 
 
 def _run(query: StreamingQuery) -> None:
