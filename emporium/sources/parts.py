@@ -46,12 +46,16 @@ def read_parts(spark: SparkSession, folder: str, parts: list[Row]) -> DataFrame:
     return spark.read.parquet(*(f"{folder}/{p.dataset}/version={p.version}/part={p.part}" for p in parts))
 
 
-def write_parts(rows: DataFrame, folder: str, dataset: str) -> list[Row]:
-    """Write ``rows`` by ``purchase_month`` as new parts, which count once they are committed."""
+def write_parts(rows: DataFrame, folder: str, dataset: str, spread: bool = True) -> list[Row]:
+    """Write ``rows`` by ``purchase_month`` as new parts, which count once they are committed.
+
+    Rows that were read from parts and not shuffled since lie by month already; they need no ``spread``.
+    """
     version = uuid.uuid4().hex
     target = f"{folder}/{dataset}/version={version}"
     # Rebalancing gives each month few files and cuts a large month into several tasks.
-    rows.withColumn("part", part_of("purchase_month")).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(target)
+    rows = rows.withColumn("part", part_of("purchase_month"))
+    (rows.hint("rebalance", F.col("part")) if spread else rows).write.partitionBy("part").parquet(target)
     written = rows.sparkSession.read.schema("order_id long, part string").parquet(target)
     return written.groupBy("part").agg(
         F.count(F.lit(1)).alias("rows"), F.min("order_id").alias("first_order"), F.max("order_id").alias("last_order")).select(

@@ -65,6 +65,39 @@ def test_review_that_keeps_the_mean_counts_later(spark, scratch):
     assert read_merged_orders(spark, scratch).where("order_id = 2").first().avg_review_score == 3.0  # 4, 4 and 1
 
 
+def test_late_reviews_rewrite_a_month_where_it_lies(spark, scratch, monkeypatch, capsys):
+    t = golden_tables(spark)
+    merge_orders(spark, _news(spark, t, [*range(1, 9)], [101, 103, 104, 105, 106]), scratch)
+    plans, write = [], order_merge.write_parts
+
+    def watched(rows, *args, **options):
+        if any("/rows/version=" in f for f in rows.inputFiles()) and "price" in rows.columns:
+            capsys.readouterr()
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return write(rows, *args, **options)
+
+    monkeypatch.setattr(order_merge, "write_parts", watched)
+    report = _report(merge_orders(spark, _news(spark, t, [], [102]), scratch))
+    assert report["2017-01"][1] == 2
+    # The wide rows are neither dealt out by order nor by month.
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0] and "REBALANCE" not in plans[0].upper()
+    _equals_rebuilt(spark, t, scratch)
+
+
+def test_months_with_many_changed_orders_are_merged_alike(spark, scratch, monkeypatch):
+    monkeypatch.setattr(order_merge, "SENT_ORDERS", 0)
+    t = golden_tables(spark)
+    merge_orders(spark, _news(spark, t, [1, 4, 5, 6], [101, 103, 104, 105, 106]), scratch)
+    merge_orders(spark, _news(spark, t, [2, 3, 7, 8], [102]), scratch)
+    _equals_rebuilt(spark, t, scratch)
+    merge_orders(spark, _news(spark, t, [], [102]).with_frames(order_reviews=t.order_reviews.where("review_id = 102").selectExpr(
+        *(c if c != "review_score" else "1 AS review_score" for c in t.order_reviews.columns))), scratch)
+    reviews = t.order_reviews.selectExpr(
+        *(c if c != "review_score" else "IF(review_id = 102, 1, review_score) AS review_score" for c in t.order_reviews.columns))
+    _equals_rebuilt(spark, t.with_frames(order_reviews=reviews), scratch)
+
+
 def test_order_that_comes_again_replaces_the_stored_one(spark, scratch):
     t = golden_tables(spark)
     merge_orders(spark, t, scratch)
